@@ -7,7 +7,7 @@ groups are a single chunk and are finished after the first pass.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import batched
@@ -17,8 +17,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillsight.functions.sampling import part_number
 from tillsight.operators.itemsets import MIN_SUPPORT
@@ -28,8 +26,6 @@ from tillsight.plans.parallelism import task_count
 
 CHUNK_BASKETS = 20_000
 
-Itemset = tuple[str, ...]
-
 
 def frequent_itemsets_by_group(
     baskets: DataFrame,
@@ -46,6 +42,7 @@ def frequent_itemsets_by_group(
     out. In a group so small that one basket meets the support, every subset of every basket is
     frequent. ``min_count`` and ``max_size`` let a caller ask for less than that.
     """
+    support = Fraction(str(min_support))
     baskets = baskets.where(F.col(group).isNotNull())
     sizes = materialize(
         baskets.groupBy(group)
@@ -53,101 +50,81 @@ def frequent_itemsets_by_group(
         .withColumn("chunks", F.ceil(F.col("basket_count") / chunk_baskets).cast("int"))
     )
     total, most_chunks = sizes.agg(F.sum("basket_count"), F.max("chunks")).first()
-    tasks = task_count(baskets.sparkSession, total or 0, min_per_task=2_000, max_per_task=1_000_000)
-    chunked = lookup(baskets, sizes, [group]).select(
-        group, "chunks", part_number("basket_id", parts=F.col("chunks")).alias("chunk"), "items"
+    tasks = task_count(baskets.sparkSession, total or 0, min_per_task=5_000, max_per_task=500_000)
+    chunk = part_number("basket_id", parts=F.col("chunks")).alias("chunk")
+    chunked = (
+        lookup(baskets, sizes, [group])
+        .select(group, "basket_count", "chunks", chunk, "items")
+        .repartition(tasks, group, "chunk")
     )
-    schema = chunked.select(group, "items", F.lit(0).cast("bigint").alias("freq")).schema
-    miner = _ChunkMiner(schema, Fraction(str(min_support)), min_count, max_size)
 
-    itemsets = materialize(
-        chunked.repartition(tasks, group, "chunk")
-        .groupBy(group, "chunk")
-        .applyInArrow(miner.mine, miner.schema)
-    )
-    if (most_chunks or 0) > 1:
-        local = lookup(itemsets, sizes, [group])
-        candidates = (
-            local.where(F.col("chunks") > 1)
-            .select(group, "items", "chunks")
-            .distinct()
-            .select(group, "items", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-        )
-        recounted = (
-            chunked.where(F.col("chunks") > 1)
-            .repartition(tasks, group, "chunk")
-            .groupBy(group, "chunk")
-            .cogroup(candidates.groupBy(group, "chunk"))
-            .applyInArrow(miner.count, miner.schema)
-            .groupBy(group, "items")
-            .agg(F.sum("freq").alias("freq"))
+    itemsets = materialize(_mine_chunks(chunked, group, support, min_count, max_size or math.inf))
+    if total and most_chunks > 1:
+        is_split = F.col("chunks") > 1
+        recounted = _recount(chunked.where(is_split), itemsets.where(is_split), group)
+        meets_support = (
+            F.col("freq").cast("decimal(19)") * support.denominator
+            >= F.col("basket_count").cast("decimal(19)") * support.numerator
         )
-        itemsets = materialize(
-            local.where(F.col("chunks") == 1).select(recounted.columns).unionByName(recounted)
-        )
-
-    support = miner.support
-    is_frequent = (F.col("freq") >= min_count) & (
-        F.col("freq").cast("decimal(19)") * support.denominator
-        >= F.col("basket_count").cast("decimal(19)") * support.numerator
-    )
-    return (
-        lookup(itemsets, sizes, [group])
-        .where(is_frequent)
-        .select(group, "items", "freq", "basket_count")
-    )
-
+        confirmed = materialize(recounted.where(meets_support & (F.col("freq") >= min_count)))
+        itemsets = itemsets.where(~is_split).unionByName(confirmed)
+    return itemsets.select(group, "items", "freq", "basket_count")
 
-class _ChunkMiner:
-    """The work on one chunk. Each item becomes a bitmap of its baskets, so a count is an AND."""
 
-    def __init__(self, schema: StructType, support: Fraction, min_count: int, max_size: int | None):
-        self.schema = schema.toNullable()
-        self.support = support
-        self._min_count = min_count
-        self._max_size = max_size or math.inf
-        self._arrow_schema = to_arrow_schema(self.schema)
+def _mine_chunks(
+    chunked: DataFrame, group: str, support: Fraction, min_count: int, max_size: float
+) -> DataFrame:
+    """First pass: the sets that reach a chunk's share of its group's threshold."""
 
-    def mine(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stream the sets that reach this chunk's share of the group's threshold."""
+    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = pa.Table.from_batches(batches)
-        needed = max(
-            math.ceil(self.support * len(chunk)),
-            math.ceil(self._min_count / chunk["chunks"][0].as_py()),
-        )
+        chunks = chunk["chunks"][0].as_py()
+        needed = math.ceil(max(support * len(chunk), min_count if chunks == 1 else 1))
         counts = pc.value_counts(pc.list_flatten(chunk["items"]))
         common = counts.field("values").filter(pc.greater_equal(counts.field("counts"), needed))
-        found = self._extend((), sorted(_bitmaps(chunk, common).items()), needed)
+        found = _extend((), sorted(_bitmaps(chunk, common).items()), needed, max_size)
         for some in batched(found, 10_000):
-            yield self._as_batch(chunk, some)
+            yield _as_batch(chunk, group, some)
+
+    return chunked.groupBy(group, "chunk").applyInArrow(mine, _counted_schema(chunked, group))
 
-    def count(self, chunk: pa.Table, candidates: pa.Table) -> pa.Table:
-        """How many of the chunk's baskets hold each candidate."""
-        if not len(chunk) or not len(candidates):
-            return self._arrow_schema.empty_table()
+
+def _recount(chunked: DataFrame, found: DataFrame, group: str) -> DataFrame:
+    """Second pass: count every set that one chunk found in all chunks of its group."""
+
+    def count(chunk: pa.Table, candidates: pa.Table) -> pa.Table:
         bitmaps = _bitmaps(chunk, pc.unique(pc.list_flatten(candidates["items"])))
         counted = [
             (items, reduce(int.__and__, map(bitmaps.get, items)).bit_count())
             for items in candidates["items"].to_pylist()
         ]
-        return pa.Table.from_batches([self._as_batch(chunk, counted)])
-
-    def _extend(
-        self, prefix: Itemset, extensions: list[tuple[str, int]], needed: int
-    ) -> Iterator[tuple[Itemset, int]]:
-        """Depth-first search: ``extensions`` are the items that keep ``prefix`` frequent."""
-        for position, (item, holders) in enumerate(extensions, start=1):
-            itemset = (*prefix, item)
-            yield itemset, holders.bit_count()
-            if len(itemset) < self._max_size:
-                shared = ((other, holders & bits) for other, bits in extensions[position:])
-                frequent = [(other, bits) for other, bits in shared if bits.bit_count() >= needed]
-                yield from self._extend(itemset, frequent, needed)
-
-    def _as_batch(self, chunk: pa.Table, counted: Iterable[tuple[Itemset, int]]) -> pa.RecordBatch:
-        itemsets, counts = zip(*counted, strict=True)
-        group = pa.repeat(chunk.column(0)[0], len(counts))
-        return pa.record_batch([group, list(itemsets), list(counts)], schema=self._arrow_schema)
+        return pa.Table.from_batches([_as_batch(candidates, group, counted)])
+
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
+    candidates = found.drop("freq").distinct().withColumn("chunk", every_chunk)
+    return (
+        chunked.groupBy(group, "chunk")
+        .cogroup(candidates.groupBy(group, "chunk"))
+        .applyInArrow(count, _counted_schema(chunked, group))
+        .groupBy(group, "basket_count", "chunks", "items")
+        .agg(F.sum("freq").alias("freq"))
+    )
+
+
+def _counted_schema(chunked: DataFrame, group: str) -> str:
+    group_type = chunked.schema[group].dataType.simpleString()
+    return f"{group} {group_type}, basket_count bigint, chunks int, items array<string>, freq bigint"
+
+
+def _as_batch(
+    rows: pa.Table, group: str, counted: Sequence[tuple[Iterable[str], int]]
+) -> pa.RecordBatch:
+    """Counted sets, each with the group columns of the first of ``rows``."""
+    first_row = np.zeros(len(counted), np.int64)
+    shared = {name: rows[name].take(first_row).combine_chunks() for name in (group, "basket_count", "chunks")}
+    items = pa.array([items for items, _ in counted], pa.list_(pa.string()))
+    freq = pa.array([freq for _, freq in counted], pa.int64())
+    return pa.record_batch({**shared, "items": items, "freq": freq})
 
 
 def _bitmaps(chunk: pa.Table, items: pa.Array) -> dict[str, int]:
@@ -159,3 +136,16 @@ def _bitmaps(chunk: pa.Table, items: pa.Array) -> dict[str, int]:
     bits = np.zeros((len(items), len(baskets) // 8 + 1), np.uint8)
     np.bitwise_or.at(bits, (item_numbers[wanted], byte), (1 << bit).astype(np.uint8))
     return {item: int.from_bytes(row) for item, row in zip(items.to_pylist(), bits, strict=True)}
+
+
+def _extend(
+    prefix: tuple[str, ...], extensions: list[tuple[str, int]], needed: int, max_size: float
+) -> Iterator[tuple[tuple[str, ...], int]]:
+    """Depth-first search over the items, with their bitmaps, that keep ``prefix`` frequent."""
+    for position, (item, holders) in enumerate(extensions, start=1):
+        itemset = (*prefix, item)
+        yield itemset, holders.bit_count()
+        if len(itemset) < max_size:
+            shared = ((other, holders & bits) for other, bits in extensions[position:])
+            frequent = [(other, bits) for other, bits in shared if bits.bit_count() >= needed]
+            yield from _extend(itemset, frequent, needed, max_size)
