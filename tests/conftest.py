@@ -67,3 +67,11 @@ def either_route(request: pytest.FixtureRequest) -> None:
     """Run a test once as it is and once with nothing small enough to broadcast."""
     if request.param == "shuffle":
         request.getfixturevalue("nothing_fits_broadcast")
+
+
+@pytest.fixture
+def many_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small shuffles into one task, which would hide mistakes."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
