@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from tests.odd_tables import ODD_ROWS
 from tests.support import write_tables
 from tillsight.plans.joins import BROADCAST_LIMIT_SETTING
-from tillsight.session import build_session
+from tillsight.session import build_session, session_settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -55,11 +55,8 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def nothing_fits_broadcast(spark: SparkSession) -> Iterator[None]:
     """Make small tables take the routes that tables too large to broadcast take."""
     settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.fixture(params=["broadcast", "shuffle"])
@@ -72,6 +69,5 @@ def either_route(request: pytest.FixtureRequest) -> None:
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging small shuffles into one task, which would hide mistakes."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

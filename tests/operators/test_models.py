@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_rows
 from tillsight.operators.categories import CategoryProfile
 from tillsight.operators.factorization import Factors, RatingMatrix, score_maps
+from tillsight.operators.metrics import mean_squared_error
 from tillsight.operators.supervised import Scorer, forest_classifier, linear_svm, required_bins
 from tillsight.operators.trees import tree_nodes
 from tillsight.sources.tables import from_rows
@@ -32,6 +33,24 @@ def test_factors_recover_ratings_for_ids_that_collide_in_32_bits(spark, tmp_path
     assert tuple(lists) == (1, pytest.approx({ids[3]: 4, ids[2]: 3}, abs=0.2))
 
 
+def test_splitting_a_hot_item_barely_changes_its_predictions(spark):
+    random = np.random.default_rng(9)
+    tastes, traits = random.uniform(1, 3, (4000, 2)), random.uniform(0, 2, (21, 2))
+    rows = [
+        (member, item, float(tastes[member] @ traits[item] + random.normal(0, 0.1)))
+        for member in range(4000)
+        for item in (0, 0, *random.integers(1, 21, 4).tolist())
+    ]
+    ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
+    errors = []
+    for shard_ratings in (10**6, 1000):
+        factors = RatingMatrix(ratings, shard_ratings).factorize(rank=2)
+        assert factors.items.count() == 21
+        of_hot_item = factors.predict(ratings.where("item_id = 0"))
+        errors.append(of_hot_item.agg(mean_squared_error("rating", "prediction")).first()[0])
+    assert errors[1] == pytest.approx(errors[0], abs=0.005), errors
+
+
 def test_codes_shift_only_when_training_has_negative_ones(spark):
     cells = [['"-1"', '"2"', "-1.0"], ['"0"', '"5"', "-1"], ['"3"', "-1", "7"]]
     rows = from_rows(spark, zip(cells), "cells array<string>")

@@ -4,7 +4,9 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -17,10 +19,11 @@ def is_finite(*numbers: Column | str) -> Column:
 
 
 def is_finite_vector(vector: Column | str, dimensions: int) -> Column:
-    """Whether an array holds exactly ``dimensions`` finite numbers and no null."""
-    return (F.size(vector) == dimensions) & F.forall(
-        vector, lambda number: number.isNotNull() & is_finite(number)
-    )
+    """True if an array holds exactly ``dimensions`` finite numbers; else false or null."""
+    # Looking for a value that is absent gives null, not false, if the array holds a null.
+    has_no_null = ~F.array_contains(vector, float("inf"))
+    extremes = F.array_min(vector), F.array_max(vector)
+    return (F.size(vector) == dimensions) & is_finite(*extremes) & has_no_null
 
 
 def double_array(numbers: Iterable[float]) -> Column:
@@ -41,6 +44,11 @@ def squared_distance(left: Column, right: Column) -> Column:
     return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
+def mean_vector(vectors: Column | str) -> Column:
+    """Aggregate: the element-wise mean of numeric arrays, combined before the shuffle."""
+    return vector_to_array(Summarizer.mean(array_to_vector(vectors)))
+
+
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """A sparse ML vector from ascending indices and their values.
 

@@ -112,9 +112,10 @@ def noun_dictionary(
     output: str | None = None,
 ) -> DataFrame:
     """Write the numbered vocabulary of all nouns that the articles use."""
-    nouns = Corpus(spark, data_dir, documents_file).noun_frequencies()
+    corpus = Corpus(spark, data_dir, documents_file)
+    nouns = corpus.segmenter.keep_tagged(term_weights.term_statistics(corpus.tokenized()))
     with JobRun(spark, "noun_dictionary", output) as run:
-        dictionary = term_weights.term_dictionary(nouns)
+        dictionary = term_weights.with_term_index(nouns)
         return run.write_table("nouns", dictionary.select("term", "term_index", "occurrences"))
 
 
@@ -124,7 +125,7 @@ def term_idf(
     """Measure how rare every word is; those in fewer than ``min_df`` articles get 0."""
     corpus = Corpus(spark, data_dir, documents_file)
     idf = term_weights.idf(term_weights.row_count(corpus.documents), F.col("df"), min_df)
-    return term_weights.term_statistics(corpus.frequencies()).select("term", "df", idf.alias("idf"))
+    return term_weights.term_statistics(corpus.tokenized()).select("term", "df", idf.alias("idf"))
 
 
 def noun_tf_idf(spark: SparkSession, data_dir: str, *, documents_file: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tillsight.jobs.item_names import weigh_sold_names
 from tillsight.operators.baskets import item_weights
 from tillsight.operators.orders import countable_lines, paid_lines, shop_item_totals
 from tillsight.operators.ranking import top_k
-from tillsight.operators.term_weights import distinct_term_weights, term_frequencies, term_statistics
+from tillsight.operators.term_weights import distinct_term_weights, term_statistics
 from tillsight.operators.thresholds import CLUSTERS, hot_rows, hot_thresholds
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
@@ -130,7 +130,7 @@ def hot_basket_item_terms(
         hot = run.write_table("hot_items", hot_rows(weights, "weight", clusters=clusters))
         names = read_table(spark, data_dir, "goods").join(hot, "item_id", "left_semi")
         tokenized = read_segmenter(spark, data_dir).with_tokens(names, "item_name")
-        return run.write_table("term_counts", term_statistics(term_frequencies(tokenized)).drop("df"))
+        return run.write_table("term_counts", term_statistics(tokenized).drop("df"))
 
 
 def _shop_totals(spark: SparkSession, data_dir: str | None, totals_file: str | None) -> DataFrame:

@@ -11,8 +11,8 @@ from tillsight.operators.clustering import (
     ITERATIONS,
     assign_clusters,
     assign_to_centres,
+    centres_by,
     fit_kmeans,
-    mean_vectors,
     save_kmeans,
     total_cost,
 )
@@ -113,7 +113,7 @@ def nearest_given_centres(
             F.col("cluster").cast("int"), F.col("vector").alias("centre")
         )
     else:
-        centres = mean_vectors(points, "label")
+        centres = centres_by(points, "label")
     with JobRun(spark, "nearest_given_centres", output) as run:
         assigned = run.write_table("assignments", assign_to_centres(points, "vec_id", centres))
         run.report(total_squared_distance=total_cost(assigned))

@@ -16,7 +16,7 @@ from tillsight.jobs.loan_data import LoanLines
 from tillsight.operators import orders
 from tillsight.operators.categories import RANGE_SCHEMA, CategoryProfile
 from tillsight.operators.supervised import Scorer, forest_regressor
-from tillsight.operators.term_weights import idf, term_frequencies, term_statistics
+from tillsight.operators.term_weights import idf, term_statistics
 from tillsight.operators.wide_lines import FEATURE_COUNT, SCORING, TRAINING, malformed_lines, parse_lines
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
@@ -25,7 +25,7 @@ from tillsight.sources.merged_table import MergedTable, newest_by, summed_by
 from tillsight.sources.outputs import JobRun
 from tillsight.sources.quarantine import set_aside
 from tillsight.sources.tables import SCHEMAS
-from tillsight.streaming.feeds import catch_up, stream_table
+from tillsight.streaming.feeds import STATE_ON_DISK, catch_up, stream_table
 from tillsight.streaming.order_ledger import current_orders_table
 
 __all__ = [
@@ -75,7 +75,7 @@ def stream_current_orders(spark: SparkSession, data_dir: str, *, output: str | N
 def stream_shop_item_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep each shop's sales per item name, counting a line once however late its copies come.
 
-    That takes one state entry per line ever seen, so long feeds need the RocksDB state store.
+    That takes one state entry per line ever seen, which is kept on disk rather than in memory.
     """
     with JobRun(spark, "stream_shop_item_totals", output) as run:
         totals = MergedTable(
@@ -89,7 +89,7 @@ def stream_shop_item_totals(spark: SparkSession, data_dir: str, *, output: str |
             totals.upsert(orders.shop_item_totals(new_lines), batch)
 
         lines = orders.countable_lines(stream_table(run, data_dir, "order_items"))
-        catch_up(run, lines.dropDuplicates(["line_id"]), add)
+        catch_up(run, lines.dropDuplicates(["line_id"]), add, settings=STATE_ON_DISK)
     return totals.read()
 
 
@@ -110,7 +110,7 @@ def stream_term_idf(spark: SparkSession, data_dir: str, *, output: str | None =
 
         def add(documents: DataFrame, batch: int) -> None:
             tokenized = segmenter.with_tokens(spread(documents), "body")
-            terms.upsert(term_statistics(term_frequencies(tokenized)), batch)
+            terms.upsert(term_statistics(tokenized), batch)
             total.upsert(documents.agg(F.count("*").alias("documents")), batch)
 
         catch_up(run, stream_table(run, data_dir, "articles").where(F.isnotnull("body")), add)

@@ -11,8 +11,7 @@ from tillsight.operators.itemsets import (
     MIN_CONFIDENCE,
     MIN_SUPPORT,
     association_rules,
-    attribute_baskets,
-    frequent_itemsets,
+    attribute_itemsets,
 )
 from tillsight.operators.metrics import (
     classification_errors,
@@ -90,8 +89,7 @@ def weather_attribute_rules(
         records = read_table(spark, data_dir, "weather_readings")
 
     with JobRun(spark, "weather_attribute_rules", output) as run:
-        mined = frequent_itemsets(attribute_baskets(records, attributes), min_support)
-        itemsets = run.write_table("itemsets", mined)
+        itemsets = run.write_table("itemsets", attribute_itemsets(records, attributes, min_support))
         rules = run.write_table("rules", association_rules(itemsets, min_confidence))
         run.report(itemsets=itemsets.count(), rules=rules.count())
     return rules.withColumn("antecedent", F.array_join("antecedent", ","))

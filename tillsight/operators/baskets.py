@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import integer_fields, split_fields
-from tillsight.operators.term_weights import idf, row_count, term_frequencies, term_statistics
+from tillsight.operators.term_weights import idf, row_count, term_statistics
 
 
 def parse_item_lists(baskets: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def item_weights(baskets: DataFrame) -> DataFrame:
     """
     listed = baskets.where(F.col("item_list").isNotNull())
     as_documents = parse_item_lists(listed).select(F.col("item_ids").alias("tokens"))
-    return term_statistics(term_frequencies(as_documents)).select(
+    return term_statistics(as_documents).select(
         F.col("term").alias("item_id"),
         F.col("occurrences").alias("total_count"),
         F.col("df").alias("basket_count"),

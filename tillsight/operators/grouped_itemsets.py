@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sampling import part_number
-from tillsight.operators.itemsets import MIN_SUPPORT
+from tillsight.operators.itemsets import MIN_SUPPORT, meets_support
 from tillsight.plans.joins import lookup
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import task_count
@@ -52,21 +52,16 @@ def frequent_itemsets_by_group(
     total, most_chunks = sizes.agg(F.sum("basket_count"), F.max("chunks")).first()
     tasks = task_count(baskets.sparkSession, total or 0, min_per_task=5_000, max_per_task=500_000)
     chunk = part_number("basket_id", parts=F.col("chunks")).alias("chunk")
-    chunked = (
-        lookup(baskets, sizes, [group])
-        .select(group, "basket_count", "chunks", chunk, "items")
-        .repartition(tasks, group, "chunk")
-    )
+    chunked = lookup(baskets, sizes, [group]).select(group, "basket_count", "chunks", chunk, "items")
 
-    itemsets = materialize(_mine_chunks(chunked, group, support, min_count, max_size or math.inf))
+    # Mining costs far more than the shuffled bytes suggest, so Spark must not merge these tasks.
+    shared_out = chunked.repartition(tasks, group, "chunk")
+    itemsets = materialize(_mine_chunks(shared_out, group, support, min_count, max_size or math.inf))
     if total and most_chunks > 1:
         is_split = F.col("chunks") > 1
         recounted = _recount(chunked.where(is_split), itemsets.where(is_split), group)
-        meets_support = (
-            F.col("freq").cast("decimal(19)") * support.denominator
-            >= F.col("basket_count").cast("decimal(19)") * support.numerator
-        )
-        confirmed = materialize(recounted.where(meets_support & (F.col("freq") >= min_count)))
+        is_frequent = meets_support(F.col("freq"), F.col("basket_count"), min_support)
+        confirmed = materialize(recounted.where(is_frequent & (F.col("freq") >= min_count)))
         itemsets = itemsets.where(~is_split).unionByName(confirmed)
     return itemsets.select(group, "items", "freq", "basket_count")
 

@@ -6,9 +6,10 @@ arrays, so that equal sets compare equal.
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sampling import is_chosen
@@ -21,6 +22,9 @@ MIN_CONFIDENCE = 0.3
 # The chance, per itemset, that a sampled support misses its error bound.
 _SAMPLING_RISK = 1e-9
 
+# A cube doubles in size with every column.
+_MAX_CUBE_COLUMNS = 6
+
 
 def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """``items`` and ``freq`` of every set that at least ``min_support`` of the baskets hold."""
@@ -30,6 +34,31 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> D
     return materialize(itemsets.select(F.sort_array("items").alias("items"), "freq"))
 
 
+def attribute_itemsets(
+    rows: DataFrame, columns: Sequence[str], min_support: float = MIN_SUPPORT
+) -> DataFrame:
+    """Frequent sets of ``column=value`` items, with each row as a basket.
+
+    Null and empty values are no items. With few columns the sets are simply the cells of a cube
+    over the distinct rows, which needs one pass and nothing kept in memory.
+    """
+    items = rows.select(
+        *(F.when(F.col(c) != "", F.concat(F.lit(f"{c}="), c)).alias(c) for c in columns)
+    )
+    itemset = F.sort_array(F.array_compact(F.array(*columns))).alias("items")
+    if len(columns) > _MAX_CUBE_COLUMNS:
+        return frequent_itemsets(items.select(itemset), min_support)
+
+    distinct = items.groupBy(*columns).agg(F.count("*").alias("freq"))
+    cells = distinct.cube(*columns).agg(
+        F.sum("freq").alias("freq"), F.bit_count(F.grouping_id()).alias("summed_over")
+    )
+    # A cell that fixes a column to "no value" is not an itemset.
+    is_itemset = (F.size("items") + F.col("summed_over") == len(columns)) & (F.size("items") > 0)
+    is_frequent = meets_support(F.col("freq"), rows.agg(F.count("*")).scalar(), min_support)
+    return cells.select(itemset, "freq", "summed_over").where(is_itemset & is_frequent).drop("summed_over")
+
+
 def sampled_itemsets(
     baskets: DataFrame, min_support: float = MIN_SUPPORT, max_error: float = 0.005, seed: int = 0
 ) -> DataFrame:
@@ -77,7 +106,7 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """
     filed = rules.select(F.col("antecedent")[0].alias("cue"), "antecedent", "consequent", "confidence")
     cues = baskets.select("basket_id", "items", F.explode("items").alias("cue"))
-    applies = F.forall("antecedent", lambda item: F.array_contains("items", item))
+    applies = F.size(F.array_except("antecedent", "items")) == 0
     return (
         lookup(cues, filed, ["cue"])
         .where(applies & ~F.array_contains("items", F.col("consequent")))
@@ -86,7 +115,8 @@ def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def attribute_baskets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Treat each row as a basket of ``column=value`` items, skipping null and empty values."""
-    items = [F.when(F.col(name) != "", F.concat(F.lit(f"{name}="), name)) for name in columns]
-    return rows.select(F.array_compact(F.array(items)).alias("items"))
+def meets_support(freq: Column, basket_count: Column, min_support: float) -> Column:
+    """Whether ``freq`` is at least that share of the baskets, compared without rounding."""
+    support = Fraction(str(min_support))
+    freq, basket_count = freq.cast("decimal(19)"), basket_count.cast("decimal(19)")
+    return freq * support.denominator >= basket_count * support.numerator

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.plans.joins import lookup
 from tillsight.plans.lineage import materialize
+from tillsight.plans.parallelism import partition_count
 
 
 def top_k(
@@ -46,23 +47,26 @@ def with_running_total(
     )
     # Range borders come from a sample; storing the rows fixes them for both uses below.
     ranged = materialize(ranged)
+    ranges = partition_count(ranged)
     group = list(keys) or ["_all"]
     piece = [*group, "_range"]
-
-    whole_group = Window.partitionBy(*group)
-    offsets = (
-        ranged.groupBy(*piece)
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            *piece,
-            _sum_before(whole_group.orderBy("_range")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("weight_total"),
+    summed = _with_sums(ranged.repartitionById(ranges, "_range"), piece, order_by)
+    if ranges > 1:
+        piece_totals = ranged.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
+        # Only the first and last group of a range can reach beyond it: two rows per range.
+        split_groups = (
+            _with_sums(piece_totals, group, ["_range"])
+            .withColumn("_pieces", F.count("*").over(Window.partitionBy(*group)))
+            .where(F.col("_pieces") > 1)
+            .select(*piece, F.col("weight_before").alias("_carry"), F.col("weight_total").alias("_total"))
         )
-    )
-    within_piece = _sum_before(Window.partitionBy(*piece).orderBy(*order_by))
-    return ranged.join(offsets, piece).select(
-        *rows.columns, (F.col("_offset") + within_piece).alias("weight_before"), "weight_total"
-    )
+        summed = summed.join(F.broadcast(split_groups), piece, "left").withColumns(
+            {
+                "weight_before": F.col("weight_before") + F.coalesce("_carry", F.lit(0)),
+                "weight_total": F.coalesce("_total", "weight_total"),
+            }
+        )
+    return summed.select(*rows.columns, "weight_before", "weight_total")
 
 
 def with_row_index(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
@@ -88,6 +92,13 @@ def with_copy_numbers(rows: DataFrame, name: str, batch_size: int = 10_000) -> D
     return batches.select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def _sum_before(window: WindowSpec) -> Column:
-    running = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(running) - F.col("_weight")
+def _with_sums(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*keys).orderBy(*order_by)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            "weight_before": F.sum("_weight").over(so_far) - F.col("_weight"),
+            "weight_total": F.sum("_weight").over(everything),
+        }
+    )

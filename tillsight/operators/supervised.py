@@ -92,10 +92,14 @@ class Learner:
             settings["maxBins"] = required_bins(arities)
         label_metadata = _BINARY_LABEL if issubclass(self.algorithm, Classifier) else {}
 
-        # Bagging draws per partition and row, so a fixed layout makes the seed mean something.
+        # A forest grows all its trees in each pass, so less data keeps one of its tasks busy.
         tasks = task_count(
-            rows.sparkSession, row_count * feature_count, min_per_task=100_000, max_per_task=20_000_000
+            rows.sparkSession,
+            row_count * feature_count,
+            min_per_task=2_000_000 // settings.get("numTrees", 1),
+            max_per_task=20_000_000,
         )
+        # Bagging draws per partition and row, so only a fixed layout makes a seed repeatable.
         training = materialize(
             rows.repartition(tasks, row_id)
             .sortWithinPartitions(row_id)

@@ -30,19 +30,21 @@ def term_frequencies(tokenized: DataFrame) -> DataFrame:
     Runs of equal tokens are measured inside the sorted array, so this needs no shuffle.
     """
     others = [name for name in tokenized.columns if name != "tokens"]
-    tokens, run_ends = F.col("tokens"), F.col("run_ends")
 
-    def end_of_run(token: Column, index: Column) -> Column:
-        return F.when(~token.eqNullSafe(F.get(tokens, index + 1)), index)
-
-    def counted(end: Column, run: Column) -> Column:
-        previous_end = F.coalesce(F.get(run_ends, run - 1), F.lit(-1))
-        return F.struct(tokens[end].alias("term"), (end - previous_end).cast("bigint").alias("tf"))
+    def is_last_of_run(index: Column) -> Column:
+        return ~F.get("tokens", index).eqNullSafe(F.get("tokens", index + 1))
 
+    previous_end = F.coalesce(F.get("run_ends", F.col("run") - 1), F.lit(-1))
     return (
-        tokenized.withColumn("tokens", F.sort_array(tokens))
-        .withColumn("run_ends", F.array_compact(F.transform(tokens, end_of_run)))
-        .select(*others, F.inline(F.transform(run_ends, counted)))
+        tokenized.withColumn("tokens", F.sort_array("tokens"))
+        .withColumn("run_ends", F.filter(F.sequence(F.lit(0), F.size("tokens")), is_last_of_run))
+        .select("*", F.posexplode_outer("run_ends").alias("run", "end"))
+        .where(F.col("end").isNotNull())
+        .select(
+            *others,
+            F.get("tokens", "end").alias("term"),
+            (F.col("end") - previous_end).cast("bigint").alias("tf"),
+        )
     )
 
 
@@ -56,22 +58,32 @@ def idf(document_count: Column, df: Column, min_df: int = 0) -> Column:
     return F.when(df >= min_df, F.log((document_count + 1) / (df + 1))).otherwise(0.0)
 
 
-def term_statistics(frequencies: DataFrame) -> DataFrame:
-    """Per ``term``: its ``occurrences`` overall, and ``df``, the documents that hold it."""
-    return frequencies.groupBy("term").agg(
-        F.sum("tf").alias("occurrences"), F.count("*").alias("df")
+def term_statistics(tokenized: DataFrame) -> DataFrame:
+    """Per ``term`` in ``tokens``: its ``occurrences`` overall, and ``df``, the rows that hold it."""
+    # Each row's tokens are followed by its distinct tokens, so one aggregation yields both counts.
+    listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
+    is_occurrence = F.col("position") < F.col("token_count")
+    return (
+        tokenized.select(F.size("tokens").alias("token_count"), listed)
+        .groupBy("term")
+        .agg(F.count_if(is_occurrence).alias("occurrences"), F.count_if(~is_occurrence).alias("df"))
     )
 
 
-def term_dictionary(frequencies: DataFrame) -> DataFrame:
-    """:func:`term_statistics` with a ``term_index`` from 0, in code point order."""
-    return with_row_index(term_statistics(frequencies), ["term"], "term_index")
+def document_frequencies(frequencies: DataFrame) -> DataFrame:
+    """Each ``term``'s ``df``, from one row per document and term."""
+    return frequencies.groupBy("term").agg(F.count("*").alias("df"))
+
+
+def with_term_index(terms: DataFrame) -> DataFrame:
+    """Give distinct terms a ``term_index`` from 0, in code point order."""
+    return with_row_index(terms, ["term"], "term_index")
 
 
 def tf_idf(frequencies: DataFrame, document_count: Column) -> DataFrame:
     """Add ``weight``, the unnormalized ``tf * idf``, to one row per document and term."""
     frequencies = materialize(frequencies)
-    rarity = term_statistics(frequencies).select(
+    rarity = document_frequencies(frequencies).select(
         "term", idf(document_count, F.col("df")).alias("idf")
     )
     weight = (F.col("tf") * F.col("idf")).alias("weight")

@@ -11,49 +11,53 @@ from tillsight.plans.lineage import materialize
 BROADCAST_LIMIT_SETTING = "spark.tillsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-# Any key outside the commonest 10,000 holds less than a ten-thousandth of the rows.
-HOT_KEY_COUNT = 10_000
-HOT_KEY_SAMPLE = 0.01
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most bytes that the session of ``rows`` may copy to every executor."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+_KEY_SAMPLE = 0.01
+_HASH_TABLE_BYTES_PER_ROW = 32
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's uncompressed size and compare it with the broadcast limit."""
+    """Measure the table's size in memory and compare it with the session's broadcast limit."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    total = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return total <= broadcast_limit(table)
+    return (table.agg(F.sum(row_bytes + _HASH_TABLE_BYTES_PER_ROW)).first()[0] or 0) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows, however skewed, to a table that has only a few rows per key.
 
-    The table is computed once and measured. If it is small it is broadcast. Otherwise only its
-    entries for the commonest keys of ``rows`` are, so those rows never move, and the evenly
-    spread remainder is shuffled. That reads ``rows`` more than once: pass a scan or a
-    materialized result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is computed once and measured. If it is small, it is broadcast. Otherwise both sides
+    are shuffled, and each hot key is salted: its rows are dealt over several tasks, each of which
+    gets a copy of its table entries. Finding those keys reads ``rows`` an extra time, so pass a
+    scan or a materialized result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_commonest_keys(rows, keys))
-    hot_entries = materialize(table.join(hot_keys, keys, "left_semi"))
-    if fits_broadcast(hot_entries):
-        hot_entries = F.broadcast(hot_entries)
-    hot = rows.join(hot_keys, keys, "left_semi").join(hot_entries, keys, how)
-    rest = rows.join(hot_keys, keys, "left_anti").join(table, keys, how)
-    return hot.unionByName(rest)
+    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    salts = F.coalesce("_salts", F.lit(1))
+    # Unlike a hash of the row, the partition number also separates rows that are exact copies.
+    salt_of_row = F.pmod(F.spark_partition_id(), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted_rows, salted_table = (
+        side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in ((rows, salt_of_row), (table, every_salt))
+    )
+    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def _commonest_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys to route around the shuffle. The sample picks routes only and never affects results."""
-    counts = rows.select(keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(keys).count()
-    return materialize(counts.orderBy(F.desc("count")).limit(HOT_KEY_COUNT).select(keys))
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that fill over a quarter of a shuffle partition, with their number of ``_salts``.
+
+    There are fewer of them than four times the number of partitions. They come from a sample,
+    which decides only how rows are routed and never what the join returns.
+    """
+    quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = materialize(rows.select(keys).sample(_KEY_SAMPLE, seed=0).groupBy(keys).count())
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salted = counts.select(*keys, F.ceil(share * quarters).cast("int").alias("_salts"))
+    return materialize(salted.where(F.col("_salts") > 1))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

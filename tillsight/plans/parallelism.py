@@ -19,10 +19,15 @@ def task_count(spark: SparkSession, size: int, *, min_per_task: int, max_per_tas
     return max(1, worthwhile, math.ceil(size / max_per_task))
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions of a scan or of a materialized result; this runs no job."""
+    return rows.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share out a scan that has fewer splits than there are cores; leave larger ones in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if partition_count(rows) < cores else rows
 
 
 def map_concurrently[T, R](

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import latest_versions
 from tillsight.sources import files
-from tillsight.sources.tables import from_rows
+from tillsight.sources.tables import from_rows, write_parquet
 
 SNAPSHOT_INTERVAL = 20
 
@@ -48,10 +48,10 @@ class MergedTable:
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Store the changes of one batch. The signature suits ``foreachBatch``."""
-        rows.write.mode("overwrite").parquet(self._folder("changes", batch))
+        write_parquet(rows, self._folder("changes", batch))
         if self.merge and (batch + 1) % self.snapshot_interval == 0:
             merged = self._combined(self._newest("snapshots", batch - 1), batch)
-            merged.write.mode("overwrite").parquet(self._folder("snapshots", batch))
+            write_parquet(merged, self._folder("snapshots", batch))
 
     def last_batch(self) -> int:
         """The number of the newest complete batch, or -1."""

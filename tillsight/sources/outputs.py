@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans.lineage import scratch_folder
 from tillsight.sources.files import write_small_file
+from tillsight.sources.tables import write_parquet
 
 REPORT_FILE = "_report.json"
 
@@ -48,7 +49,7 @@ class JobRun:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored copy, so that they are computed once."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        write_parquet(rows, self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, **figures: Any) -> None:

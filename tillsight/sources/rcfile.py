@@ -72,6 +72,8 @@ def _catalog_session(context: SparkContext) -> SparkSession:
     settings = {
         "spark.sql.catalogImplementation": "hive",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        # Keeps many small days from being written one after another by a single task.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "javax.jdo.option.ConnectionURL": f"{embedded_url(spark)};create=true",
         "javax.jdo.option.ConnectionDriverName": EMBEDDED_DRIVER,
         "hive.metastore.uris": "",

@@ -60,6 +60,12 @@ def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write a data set in place of its earlier version, and mark it as complete at the end."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.mode("overwrite").parquet(path)
+
+
 def register_table(spark: SparkSession, data_dir: str | None, name: str) -> str:
     """Put a table in the session's catalog and return the name that SQL knows it by.
 

@@ -1,17 +1,24 @@
 """Reading a table as a stream of files, and running a stream until it has caught up."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from tillsight.session import session_settings
 from tillsight.sources import files
 from tillsight.sources.outputs import JobRun
-from tillsight.sources.tables import SCHEMAS, read_table, table_path
+from tillsight.sources.tables import SCHEMAS, read_table, table_path, write_parquet
 
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_table(run: JobRun, data_dir: str, name: str, min_batches: int = MIN_BATCHES) -> DataFrame:
     """Stream a table with its declared schema, in about ``min_batches`` batches or more.
@@ -26,9 +33,9 @@ def stream_table(run: JobRun, data_dir: str, name: str, min_batches: int = MIN_B
         source = run.path("deliveries")
         if not files.is_complete(spark, source):
             file_count = min_batches * max(1, table.rdd.getNumPartitions())
-            table.repartition(file_count).write.mode("overwrite").parquet(source)
+            write_parquet(table.repartition(file_count), source)
         table = spark.read.schema(SCHEMAS[name]).parquet(source)
-    per_batch = min(MAX_FILES_PER_BATCH, max(1, math.floor(len(table.inputFiles()) / min_batches)))
+    per_batch = min(MAX_FILES_PER_BATCH, max(1, len(table.inputFiles()) // min_batches))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(source)
 
@@ -38,6 +45,7 @@ def catch_up(
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Process everything that has arrived, then stop.
 
@@ -52,13 +60,14 @@ def catch_up(
         write_batch(rows, batch)
         batches.append(batch)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", run.path("checkpoint"))
-        .trigger(availableNow=True)
-        .foreachBatch(write)
-        .start()
-    )
+    with session_settings(run.spark, settings or {}):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", run.path("checkpoint"))
+            .trigger(availableNow=True)
+            .foreachBatch(write)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
