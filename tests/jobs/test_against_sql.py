@@ -57,6 +57,7 @@ SQL_OF_JOB = {
     basket_rules.basket_rule_suggestions: basket_rules_sql.RULE_SUGGESTIONS,
     basket_rules.merchant_association_rules: basket_rules_sql.MERCHANT_ASSOCIATION_RULES,
     basket_rules.merchant_frequent_itemsets: basket_rules_sql.MERCHANT_FREQUENT_ITEMSETS,
+    basket_rules.merchant_rule_suggestions: basket_rules_sql.MERCHANT_RULE_SUGGESTIONS,
     best_sellers.hot_basket_item_terms: best_sellers_sql.HOT_BASKET_ITEM_TERMS,
     best_sellers.hot_item_keywords: best_sellers_sql.HOT_ITEM_KEYWORDS,
     best_sellers.hot_words: best_sellers_sql.HOT_WORDS,

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import ODD_ROWS, order
 from tests.support import assert_matches_sql, assert_rows, report_of, write_rows, write_tables
+from tillsight.frames import from_rows
 from tillsight.jobs import orders_sql, shared_sql, streams, streams_sql
 from tillsight.operators.orders import DailyReport
 from tillsight.sources.merged_table import MergedTable
-from tillsight.sources.tables import SCHEMAS, from_rows
+from tillsight.sources.tables import SCHEMAS
 from tillsight.streaming.order_ledger import OrderLedger
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
+from tillsight.frames import from_rows
 from tillsight.operators.ranking import (
     first_groups,
     latest_versions,
@@ -14,7 +15,6 @@ from tillsight.operators.ranking import (
     with_row_index,
     with_running_total,
 )
-from tillsight.sources.tables import from_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_rows, pairwise_roc_area
+from tillsight.frames import from_rows
 from tillsight.operators.correlation import approx_spearman_matrix, correlations
 from tillsight.operators.metrics import estimate_roc_area, roc_area
-from tillsight.sources.tables import from_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 

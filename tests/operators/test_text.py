@@ -10,9 +10,9 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
+from tillsight.frames import from_rows
 from tillsight.operators import term_weights
 from tillsight.operators.segmentation import MAX_PATTERN_CHARACTERS, Segmenter, token_rows
-from tillsight.sources.tables import from_rows
 
 TOKENIZED = "doc_id bigint, tokens array<string>"
 DOCUMENTS = [(0, ["x", "y"]), (1, ["z", "x", "z"]), (2, ["x", "z"]), (3, [])]

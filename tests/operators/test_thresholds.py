@@ -6,8 +6,8 @@ from fractions import Fraction
 import pytest
 
 from tests.support import assert_rows
+from tillsight.frames import from_rows
 from tillsight.operators.thresholds import hot_rows, hot_thresholds
-from tillsight.sources.tables import from_rows
 
 _random = random.Random(5)
 

@@ -3,8 +3,8 @@
 import shutil
 
 from tests.support import assert_rows
+from tillsight.frames import from_rows
 from tillsight.sources.merged_table import MergedTable, newest_by, summed_by
-from tillsight.sources.tables import from_rows
 
 SCHEMA = "key string, amount bigint"
 

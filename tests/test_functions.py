@@ -6,8 +6,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.functions import formatting, parsing, sampling, vectors
-from tillsight.sources.tables import from_rows
 
 
 def applied(spark, function, values, data_type="string"):

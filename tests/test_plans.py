@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, plan_of
+from tillsight.frames import from_rows
 from tillsight.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from tillsight.plans.lineage import materialize, scratch_folder, shared_folder
 from tillsight.plans.parallelism import map_concurrently, task_count
 from tillsight.session import session_settings
-from tillsight.sources.tables import from_rows
 
 
 @pytest.fixture

@@ -29,6 +29,7 @@ __all__ = [
     "basket_rule_suggestions",
     "merchant_association_rules",
     "merchant_frequent_itemsets",
+    "merchant_rule_suggestions",
 ]
 
 
@@ -140,6 +141,21 @@ def merchant_association_rules(
     return _as_text(rules, "antecedent")
 
 
+def merchant_rule_suggestions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: float = MIN_SUPPORT,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_count: int = 1,
+) -> DataFrame:
+    """Suggest further items for every basket, by the rules of the merchant that sold it."""
+    baskets = with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+    itemsets = frequent_itemsets_by_group(baskets, "business_id", min_support, min_count=min_count)
+    rules = association_rules(itemsets, min_confidence, ["business_id"])
+    return suggest_items(baskets, rules, ["business_id"])
+
+
 def _read_archive(spark: SparkSession, archive_dir: str, rcfile_items: int | None) -> DataFrame:
     """Archived baskets have no ids, so each gets one made of its content and its copy number."""
     if rcfile_items:

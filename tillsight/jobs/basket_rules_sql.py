@@ -33,3 +33,11 @@ MERCHANT_FREQUENT_ITEMSETS = f"""
 MERCHANT_ASSOCIATION_RULES = f"""
     SELECT owner AS business_id, * EXCLUDE (owner) FROM ({rules(_MERCHANT_BASKETS)})
 """
+
+MERCHANT_RULE_SUGGESTIONS = f"""
+    SELECT business_id, basket_id, consequent AS item, max(confidence) AS confidence
+    FROM (SELECT *, string_split(item_list, ',') AS items FROM sold_baskets)
+    JOIN ({MERCHANT_ASSOCIATION_RULES}) USING (business_id)
+    WHERE list_has_all(items, string_split(antecedent, ',')) AND NOT list_has(items, consequent)
+    GROUP BY ALL
+"""

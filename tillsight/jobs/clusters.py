@@ -4,6 +4,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.functions.vectors import is_finite, is_finite_vector
 from tillsight.jobs.weather import MEASURES
 from tillsight.operators.clustering import (
@@ -18,7 +19,7 @@ from tillsight.operators.clustering import (
 )
 from tillsight.plans.lineage import materialize
 from tillsight.sources.outputs import JobRun
-from tillsight.sources.tables import from_rows, read_table
+from tillsight.sources.tables import read_table
 from tillsight.sources.text import read_vectors, write_vectors
 
 __all__ = ["embedding_cluster_centres", "nearest_given_centres", "weather_clusters"]

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.operators.categories import MISSING, CategoryProfile
 from tillsight.operators.correlation import pearson
 from tillsight.operators.metrics import roc_area
@@ -22,7 +23,7 @@ from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
 from tillsight.sources.outputs import JobRun
 from tillsight.sources.quarantine import set_aside
-from tillsight.sources.tables import from_rows, read_table
+from tillsight.sources.tables import read_table
 from tillsight.sources.text import read_named_files
 
 __all__ = [

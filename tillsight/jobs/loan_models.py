@@ -10,13 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import union_all, with_figure
 from tillsight.functions.sampling import HOLDOUT_SHARE, SPLIT_SEED, is_chosen
 from tillsight.jobs.loan_data import LoanLines
 from tillsight.operators import supervised
 from tillsight.operators.metrics import classification_errors, hard_roc_area, roc_area
 from tillsight.operators.wide_lines import FEATURE_COUNT, SCORING, TRAINING
 from tillsight.plans.lineage import materialize
-from tillsight.plans.parallelism import map_concurrently, union_all
+from tillsight.plans.parallelism import map_concurrently
 from tillsight.sources.delimited import write_delimited
 from tillsight.sources.outputs import JobRun
 
@@ -153,7 +154,7 @@ def loan_model_comparison(
             scored = scorer.score(rows.where("held_out"))
             scored = materialize(scored.select(F.lit(model).alias("model"), "line_id", "label", "score"))
             area = roc_area(scored).first().roc_area
-            return scored.withColumn("roc_area", F.lit(area).cast("double")), area
+            return with_figure(scored, "roc_area", area), area
 
         results, areas = zip(*map_concurrently(spark, trial, list(learners)), strict=True)
         measured = {model: area for model, area in zip(learners, areas, strict=True) if area is not None}
@@ -228,7 +229,7 @@ def _holdout(run: JobRun, loans: LoanLines, learner: supervised.Learner) -> Data
     scorer = learner.fit(rows.where(~F.col("held_out")), "line_id", arities)
     scored = materialize(scorer.score(rows))
     area = _report_quality(run, scored.where("held_out"), "held_out")
-    return scored.withColumn("roc_area", F.lit(area).cast("double"))
+    return with_figure(scored, "roc_area", area)
 
 
 def _score_all(run: JobRun, loans: LoanLines, learner: supervised.Learner, result: str) -> DataFrame:

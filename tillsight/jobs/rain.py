@@ -4,6 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import with_figure
 from tillsight.functions.sampling import HOLDOUT_SHARE, SPLIT_SEED, is_chosen
 from tillsight.functions.vectors import is_finite, vector_entries
 from tillsight.jobs.weather import MEASURES
@@ -66,7 +67,7 @@ def rain_forest_classifier(
         errors = classification_errors(F.col("label"), F.col("prediction"))
         figures = scored.where("held_out").agg(*errors).first()
         run.report(measured_on="held_out", **figures.asDict())
-    return scored.drop("score").withColumn("error_rate", F.lit(figures.error_rate).cast("double"))
+    return with_figure(scored.drop("score"), "error_rate", figures.error_rate)
 
 
 def rain_forest_regressor(
@@ -87,7 +88,7 @@ def rain_forest_regressor(
         mse = scored.where("held_out").agg(mean_squared_error("label", "score")).first()[0]
         run.report(measured_on="held_out", mse=mse)
     predicted = scored.drop("prediction").withColumnRenamed("score", "prediction")
-    return predicted.withColumn("test_mse", F.lit(mse).cast("double"))
+    return with_figure(predicted, "test_mse", mse)
 
 
 def rain_forest_nodes(

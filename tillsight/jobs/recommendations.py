@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.jobs.clusters import EMBEDDING_DIMENSIONS, read_embeddings
 from tillsight.jobs.members import SNAPSHOT_DAY, member_key_range_scan, read_snapshot
 from tillsight.jobs.ratings import TRAIN, of_file, read_ratings
@@ -18,7 +19,6 @@ from tillsight.operators.inner_products import LIST_LENGTH, approx_top_items
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
 from tillsight.sources.outputs import JobRun
-from tillsight.sources.tables import from_rows
 from tillsight.sources.text import write_lines
 
 __all__ = [

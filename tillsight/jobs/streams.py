@@ -17,7 +17,13 @@ from tillsight.operators import orders
 from tillsight.operators.categories import RANGE_SCHEMA, CategoryProfile
 from tillsight.operators.supervised import Scorer, forest_regressor
 from tillsight.operators.term_weights import idf, term_statistics
-from tillsight.operators.wide_lines import FEATURE_COUNT, SCORING, TRAINING, malformed_lines, parse_lines
+from tillsight.operators.wide_lines import (
+    FEATURE_COUNT,
+    SCORING,
+    TRAINING,
+    malformed_lines,
+    parse_lines,
+)
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
 from tillsight.sources import files

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.sources.tables import from_rows
+from tillsight.frames import from_rows
 
 # Exactly this bare text is a missing value; -1.0 and a quoted -1 are values.
 MISSING = "-1"

@@ -8,11 +8,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.functions.vectors import double_array, is_finite
 from tillsight.operators.ranking import with_running_total
 from tillsight.plans.joins import lookup
 from tillsight.plans.lineage import materialize
-from tillsight.sources.tables import from_rows
 
 
 def correlations(rows: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -98,19 +98,19 @@ def association_rules(
     )
 
 
-def suggest_items(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def suggest_items(baskets: DataFrame, rules: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per ``basket_id``, each missing ``item`` that a rule suggests, at its best ``confidence``.
 
-    A rule is filed under one item of its antecedent, so a basket meets only rules that it shares
-    that item with.
+    A rule is filed under one item of its antecedent, so a basket meets only those rules of its
+    group that it shares that item with.
     """
-    filed = rules.select(F.col("antecedent")[0].alias("cue"), "antecedent", "consequent", "confidence")
-    cues = baskets.select("basket_id", "items", F.explode("items").alias("cue"))
+    filed = rules.drop("freq").withColumn("cue", F.col("antecedent")[0])
+    cues = baskets.select(*keys, "basket_id", "items", F.explode_outer("items").alias("cue"))
     applies = F.size(F.array_except("antecedent", "items")) == 0
     return (
-        lookup(cues, filed, ["cue"])
+        lookup(cues, filed, [*keys, "cue"])
         .where(applies & ~F.array_contains("items", F.col("consequent")))
-        .groupBy("basket_id", F.col("consequent").alias("item"))
+        .groupBy(*keys, "basket_id", F.col("consequent").alias("item"))
         .agg(F.max("confidence").alias("confidence"))
     )
 

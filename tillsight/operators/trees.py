@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.operators.supervised import Scorer
 from tillsight.plans.lineage import scratch_folder
-from tillsight.sources.tables import from_rows
 
 NODE_SCHEMA = """
     tree_no int, node_id int, depth int, feature string, threshold double,

@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,3 @@ def map_concurrently[T, R](
             pool.submit(inheritable_thread_target(spark)(work), argument) for argument in arguments
         ]
         return [future.result() for future in futures]
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate tables by column name, keeping repeated rows."""
-    return reduce(lambda left, right: left.unionByName(right), frames)

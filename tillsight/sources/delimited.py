@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillsight.frames import from_rows
 from tillsight.functions.formatting import NULL_CELL, escape_cell, join_cells, unescape_cell
 from tillsight.functions.parsing import cast_or_fail
 from tillsight.sources import files
-from tillsight.sources.tables import from_rows
 from tillsight.sources.text import read_lines, write_lines
 
 TAB = "\t"

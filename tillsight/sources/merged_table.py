@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.operators.ranking import latest_versions
 from tillsight.sources import files
-from tillsight.sources.tables import from_rows, write_parquet
+from tillsight.sources.tables import write_parquet
 
 SNAPSHOT_INTERVAL = 20
 

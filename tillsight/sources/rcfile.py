@@ -12,11 +12,11 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsight.frames import from_rows
 from tillsight.plans.lineage import scratch_folder
 from tillsight.sources import files
 from tillsight.sources.delimited import day_folder
 from tillsight.sources.jdbc import EMBEDDED_DRIVER, embedded_url
-from tillsight.sources.tables import from_rows
 
 # Plain STORED AS RCFILE would choose binary cells.
 _TEXT_CELLS = "org.apache.hadoop.hive.serde2.columnar.ColumnarSerDe"

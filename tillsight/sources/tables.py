@@ -1,10 +1,6 @@
 """The platform's Parquet tables, each stored as ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -41,13 +37,6 @@ def schema_without(name: str, column: str) -> str:
     return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Pick a schema's columns by name, whatever their case, and cast them to its types."""
-    return rows.select(
-        *(rows[field.name].cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
-    )
-
-
 def table_path(data_dir: str | None, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
     if data_dir is None:
@@ -74,10 +63,3 @@ def register_table(spark: SparkSession, data_dir: str | None, name: str) -> str:
     view = f"tillsight_{name}"
     read_table(spark, data_dir, name).createOrReplaceTempView(view)
     return view
-
-
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A small local table, such as a model's figures, that is read without Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import union_all
 from tillsight.functions.parsing import cast_or_fail, split_fields
 from tillsight.operators.ranking import with_row_index
-from tillsight.plans.parallelism import union_all
 
 _POSITION = ("_file", "_split", "_order")
 
