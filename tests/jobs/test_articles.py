@@ -13,14 +13,22 @@ from tillsight.jobs.articles_sql import TERM_FREQUENCIES
 def test_words_of_a_folder_are_counted(spark, tmp_path):
     text_file(tmp_path / "in/one", ["a  b  ", "  "])
     text_file(tmp_path / "in/two", ["A a", ""])
-    counts = articles.word_count(spark, text_path=str(tmp_path / "in"), output=str(tmp_path / "out"))
+    counts = articles.word_count(
+        spark, text_path=str(tmp_path / "in"), output=str(tmp_path / "out")
+    )
     assert_rows(counts, [("a", 2), ("", 2), ("b", 1), ("A", 1)])
-    assert report_of(tmp_path / "out") == {"job": "word_count", "status": "finished", "distinct_words": 4}
+    assert report_of(tmp_path / "out") == {
+        "job": "word_count",
+        "status": "finished",
+        "distinct_words": 4,
+    }
 
 
 def test_each_line_of_a_file_is_a_document(spark, odd_dir, tmp_path):
     path = text_file(tmp_path / "documents", ["红茶绿茶红茶", "", "拿铁"])
-    counts = articles.article_term_frequencies(spark, odd_dir, documents_file=path, output=str(tmp_path / "out"))
+    counts = articles.article_term_frequencies(
+        spark, odd_dir, documents_file=path, output=str(tmp_path / "out")
+    )
     assert_rows(counts, [(0, "红茶", 2), (0, "绿茶", 1), (2, "拿铁", 1)])
     tokens = spark.read.parquet(str(tmp_path / "out/tokens"))
     assert_rows(tokens, [(0, ["红茶", "绿茶", "红茶"]), (1, []), (2, ["拿铁"])])

@@ -19,13 +19,19 @@ def test_report_filters_and_prunes_columns_in_the_scan(spark, sample_dir):
 
 
 def test_statuses_and_period_are_options_here_and_on_the_remote_engine(spark, odd_dir):
-    options = {"statuses": ["SUCCESS ", "it's"], "first_day": date(2015, 2, 1), "last_day": date(2015, 2, 1)}
+    options = {
+        "statuses": ["SUCCESS ", "it's"],
+        "first_day": date(2015, 2, 1),
+        "last_day": date(2015, 2, 1),
+    }
     expected = [(1, 1, "STORE", date(2015, 2, 1), 1)]
     versions = read_table(spark, odd_dir, "trade_orders")
     versions.createOrReplaceTempView("warehouse_orders")
     assert_rows(orders.daily_order_counts(spark, table="warehouse_orders", **options), expected)
     with embedded_copy(versions, "remote_orders") as database:
-        report = orders.jdbc_daily_order_counts(spark, url=database.url, table="remote_orders", **options)
+        report = orders.jdbc_daily_order_counts(
+            spark, url=database.url, table="remote_orders", **options
+        )
     assert_rows(report, expected)
 
 
@@ -41,11 +47,17 @@ def test_member_estimates_are_close(spark, sample_dir):
 
 
 def test_a_large_member_estimate_ignores_repeated_rows(spark, tmp_path):
-    versions = spark.range(300_000).select(F.lit(1).cast("bigint").alias("business_id"), F.col("id").alias("member_id"))
+    versions = spark.range(300_000).select(
+        F.lit(1).cast("bigint").alias("business_id"), F.col("id").alias("member_id")
+    )
     estimates = []
     for partitions in (1, 5):
-        versions.repartition(partitions).write.mode("append").parquet(str(tmp_path / "trade_orders.parquet"))
-        estimates.append(orders.approx_merchant_members(spark, str(tmp_path)).first().member_estimate)
+        versions.repartition(partitions).write.mode("append").parquet(
+            str(tmp_path / "trade_orders.parquet")
+        )
+        estimates.append(
+            orders.approx_merchant_members(spark, str(tmp_path)).first().member_estimate
+        )
     assert estimates[0] == estimates[1] == pytest.approx(300_000, rel=0.05)
 
 
@@ -58,7 +70,9 @@ def test_documents_omit_nulls_and_are_queryable_by_name(spark, odd_dir, tmp_path
 
 
 def test_a_scan_without_qualifier_returns_the_whole_family(spark, odd_dir):
-    cells = members.member_key_range_scan(spark, odd_dir, start_key="700001-7", stop_key="700001-8", qualifier=None)
+    cells = members.member_key_range_scan(
+        spark, odd_dir, start_key="700001-7", stop_key="700001-8", qualifier=None
+    )
     assert_rows(cells.select("qualifier", "member_id"), [("id", 404), ("tier", None)])
 
 

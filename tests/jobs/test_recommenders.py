@@ -48,7 +48,8 @@ def assert_lists_fit(lists: pd.DataFrame, training: pd.DataFrame) -> None:
 
 
 def test_every_member_gets_a_list_and_a_line(spark, sample_dir, tmp_path):
-    lists = recommendations.recommend_all_members(spark, sample_dir, output=str(tmp_path)).toPandas()
+    result = recommendations.recommend_all_members(spark, sample_dir, output=str(tmp_path))
+    lists = result.toPandas()
     training = snapshot(sample_dir, "20151218")
     assert_full_lists(lists, set(training.member_id))
     assert_lists_fit(lists, training)
@@ -76,7 +77,8 @@ def test_day_folders_feed_the_recommender_and_a_rerun_replaces_its_file(spark, t
         )
     assert_rows(lists.drop("score"), [(BIG_ID, 1, 9), (BIG_ID, 2, 4), (BIG_ID, 3, 2)])
     assert len(list((tmp_path / "out/recommendations").glob("part-*"))) == 1
-    assert [line.split(",")[0] for line in lines_of(tmp_path / "out/recommendations")] == [f"({BIG_ID}"]
+    (line,) = lines_of(tmp_path / "out/recommendations")
+    assert line.startswith(f"({BIG_ID},")
 
 
 def test_card_holders_unknown_to_the_model_are_reported(spark, odd_dir, tmp_path):
@@ -112,11 +114,15 @@ def test_stored_factors_fit_the_ratings_and_serve_lists(spark, sample_dir, tmp_p
         table[table.side == side].set_index("entity_id").factors for side in ("member", "item")
     )
     training, _ = rating_lines(sample_dir)
-    assert (set(members.index), set(items.index)) == (set(training.member_id), set(training.item_id))
-    predicted = (np.stack(members[training.member_id]) * np.stack(items[training.item_id])).sum(axis=1)
+    assert (set(members.index), set(items.index)) == (
+        set(training.member_id), set(training.item_id)
+    )
+    predicted = np.vecdot(np.stack(members[training.member_id]), np.stack(items[training.item_id]))
     assert mse(training.rating, predicted) < training.rating.var() / 2
 
-    lists = recommendations.top_items_by_factors(spark, factors_dir=str(tmp_path / "factors"), count=1)
+    lists = recommendations.top_items_by_factors(
+        spark, factors_dir=str(tmp_path / "factors"), count=1
+    )
     best = items.index[(np.stack(members) @ np.stack(items).T).argmax(axis=1)]
     assert_rows(lists.select(*PAIR), zip(members.index, best, strict=True))
 

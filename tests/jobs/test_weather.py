@@ -69,7 +69,8 @@ def test_split_is_even_within_labels_and_id_ranges(spark, sample_dir):
     assert sorted(subsets.index) == list(readings.index) and set(subsets) == {"train", "test"}
     lower_half = readings.index[: len(readings) // 2]
     for ids in (readings.index, lower_half, *readings.groupby("rained").groups.values()):
-        assert abs((subsets[ids] == "test").sum() - 0.3 * len(ids)) <= 4 * (0.21 * len(ids)) ** 0.5 + 1
+        test_count = (subsets[ids] == "test").sum()
+        assert abs(test_count - 0.3 * len(ids)) <= 4 * (0.21 * len(ids)) ** 0.5 + 1
 
 
 def test_rain_classifier_beats_the_commoner_label(spark, sample_dir, labelled, tmp_path):
@@ -92,7 +93,7 @@ def test_rain_regressor_beats_the_mean(spark, sample_dir):
 
 def test_rain_classifier_reads_sparse_lines(spark, tmp_path):
     path = text_file(tmp_path / "lines", ["0", "1 1:2.5 2:1"] * 30)
-    result = rain.rain_forest_classifier(spark, sparse_file=path).toPandas().sort_values("reading_id")
+    result = rain.rain_forest_classifier(spark, sparse_file=path).orderBy("reading_id").toPandas()
     assert list(result.reading_id) == list(range(60))
     assert list(result.label) == list(result.prediction) == [0, 1] * 30
 
@@ -115,7 +116,9 @@ def test_the_node_table_alone_predicts_rain(spark, sample_dir, labelled):
         goes_left = getattr(reading, node.feature) <= node.threshold
         return vote(nodes[node.tree_no, node.left_id if goes_left else node.right_id], reading)
 
-    majority = [sum(vote(root, reading) for root in roots) >= 2 for reading in labelled.itertuples()]
+    majority = [
+        sum(vote(root, reading) for root in roots) >= 2 for reading in labelled.itertuples()
+    ]
     assert (labelled.rained == majority).sum() > labelled.rained.value_counts().max()
 
 
@@ -123,7 +126,9 @@ def test_readings_go_to_their_nearest_centre(spark, sample_dir, tmp_path):
     result = clusters.weather_clusters(spark, sample_dir, output=str(tmp_path)).toPandas()
     complete = readings_of(sample_dir)[MEASURES].dropna()
     assert sorted(result.reading_id) == sorted(complete.index)
-    points, centres = complete.loc[result.reading_id].to_numpy(), np.array(report_of(tmp_path)["centres"])
+    points, centres = complete.loc[result.reading_id].to_numpy(), np.array(
+        report_of(tmp_path)["centres"]
+    )
     distances = squared_distances(points, centres)
     assert (result.cluster == distances.argmin(axis=1)).all()
     assert (np.stack(result.centre) == centres[result.cluster]).all()
@@ -134,8 +139,12 @@ def test_readings_go_to_their_nearest_centre(spark, sample_dir, tmp_path):
 
 
 def test_fewer_distinct_points_than_clusters(spark, tmp_path):
-    result = clusters.weather_clusters(spark, vectors_file=text_file(tmp_path / "v", ["1 2", "1 2", "5 6 "]))
-    assert_rows(result.drop("cluster"), [(0, [1.0, 2.0], 0.0), (1, [1.0, 2.0], 0.0), (2, [5.0, 6.0], 0.0)])
+    result = clusters.weather_clusters(
+        spark, vectors_file=text_file(tmp_path / "v", ["1 2", "1 2", "5 6 "])
+    )
+    assert_rows(
+        result.drop("cluster"), [(0, [1.0, 2.0], 0.0), (1, [1.0, 2.0], 0.0), (2, [5.0, 6.0], 0.0)]
+    )
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -146,5 +155,7 @@ def test_the_reloaded_model_describes_its_clusters(spark, request, tmp_path, tab
     points = np.stack(query(data_dir, USABLE_EMBEDDINGS).df().vector)
     distances = squared_distances(points, centres)
     costs = [distances[distances.argmin(axis=1) == cluster, cluster] for cluster in range(3)]
-    assert_rows(result, [(n, centres[n].tolist(), len(costs[n]), float(costs[n].sum())) for n in range(3)])
+    assert_rows(
+        result, [(n, centres[n].tolist(), len(costs[n]), float(costs[n].sum())) for n in range(3)]
+    )
     assert distances.min(axis=1).sum() <= np.square(points - points.mean(axis=0)).sum()

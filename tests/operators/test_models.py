@@ -17,11 +17,17 @@ LABELLED = "id int, label int, features array<double>"
 @pytest.mark.usefixtures("either_route")
 def test_factors_recover_ratings_for_ids_that_collide_in_32_bits(spark, tmp_path):
     ids = [1, 1 + 2**32, -(2**63), 2**63 - 1]
-    rows = [(member, item, (m + 1.0) * (i + 1)) for m, member in enumerate(ids) for i, item in enumerate(ids)]
+    rows = [
+        (member, item, (m + 1.0) * (i + 1))
+        for m, member in enumerate(ids)
+        for i, item in enumerate(ids)
+    ]
     ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
     factors = RatingMatrix(ratings).factorize(rank=2, iterations=5)
     predicted = factors.predict(ratings).collect()
-    assert [row.prediction for row in predicted] == pytest.approx([row.rating for row in predicted], abs=0.2)
+    assert [row.prediction for row in predicted] == pytest.approx(
+        [row.rating for row in predicted], abs=0.2
+    )
 
     factors.as_table().write.parquet(str(tmp_path / "factors"))
     reloaded = Factors.from_table(spark.read.parquet(str(tmp_path / "factors")))
@@ -63,7 +69,9 @@ def test_codes_shift_only_when_training_has_negative_ones(spark):
 
 
 def test_trees_split_categories_by_membership(spark, tmp_path):
-    rows = from_rows(spark, [(n, int(n % 4 in (0, 2)), [float(n % 4)]) for n in range(80)], LABELLED)
+    rows = from_rows(
+        spark, [(n, int(n % 4 in (0, 2)), [float(n % 4)]) for n in range(80)], LABELLED
+    )
     scorer = forest_classifier(trees=1, depth=1).fit(rows, "id", {0: 4})
     root = tree_nodes(spark, scorer, ["code"]).where("depth = 0").first()
     assert (root.feature, root.threshold) == ("code", None)
@@ -71,12 +79,16 @@ def test_trees_split_categories_by_membership(spark, tmp_path):
 
     scorer.save(str(tmp_path / "model"))
     scored = Scorer.load(str(tmp_path / "model")).score(rows)
-    assert_rows(scored, [(row.id, row.label, float(row.label), row.label) for row in rows.collect()])
+    assert_rows(
+        scored, [(row.id, row.label, float(row.label), row.label) for row in rows.collect()]
+    )
 
 
 def test_a_model_does_not_depend_on_the_layout_of_its_input(spark):
     random = np.random.default_rng(8)
-    points = [(n, int(random.random() < x), [x, y]) for n, (x, y) in enumerate(random.random((300, 2)))]
+    points = [
+        (n, int(random.random() < x), [x, y]) for n, (x, y) in enumerate(random.random((300, 2)))
+    ]
     rows, shuffled = from_rows(spark, points, LABELLED), from_rows(spark, points[::-1], LABELLED)
     scores = [
         forest_classifier(trees=3).fit(training, "id").score(rows).collect()

@@ -44,11 +44,15 @@ def test_rank_estimates_hold_when_nearly_all_values_tie(spark):
             "seldom_measured": np.where(base > 2.7, base + random.normal(0, 0.1, 20_000), np.nan),
         }
     )
-    table = from_rows(spark, data.itertuples(index=False), ", ".join(f"{name} double" for name in data))
+    table = from_rows(
+        spark, data.itertuples(index=False), ", ".join(f"{name} double" for name in data)
+    )
     for x, y, pair_count, estimate in approx_spearman_matrix(table, list(data)).collect():
         ranks = data[[x, y]].dropna().rank()
         assert pair_count == len(ranks)
-        assert estimate == (None if x == "constant" else pytest.approx(ranks[x].corr(ranks[y]), abs=0.01))
+        assert estimate == (
+            None if x == "constant" else pytest.approx(ranks[x].corr(ranks[y]), abs=0.01)
+        )
 
 
 def test_tied_scores_count_half(spark):

@@ -40,7 +40,8 @@ def test_pattern_and_join_both_equal_brute_force(spark, max_pattern_characters):
     choose = random.Random(3).choices
     terms = {"".join(choose(alphabet, k=1 + n % 3)) for n in range(30)}
     terms |= {term + "".join(choose(alphabet, k=2)) for term in sorted(terms)} | {""}
-    texts = ["".join(choose([*alphabet, *sorted(terms)], k=n)) for n in range(80)] + [None, "a", "a"]
+    texts = ["".join(choose([*alphabet, *sorted(terms)], k=n)) for n in range(80)]
+    texts += [None, "a", "a"]
 
     rows = from_rows(spark, enumerate(texts), "doc_id int, body string")
     tokenized = segmenter_of(spark, terms, max_pattern_characters).with_tokens(rows, "body")
@@ -48,7 +49,9 @@ def test_pattern_and_join_both_equal_brute_force(spark, max_pattern_characters):
 
 
 def test_a_very_long_text_is_cut_to_its_end(spark):
-    rows = spark.range(1).select(F.concat(F.repeat(F.lit("绿茶a1，"), 300_000), F.lit("终")).alias("body"))
+    rows = spark.range(1).select(
+        F.concat(F.repeat(F.lit("绿茶a1，"), 300_000), F.lit("终")).alias("body")
+    )
     counts = term_weights.term_frequencies(segmenter_of(spark, ["绿茶"]).with_tokens(rows, "body"))
     assert_rows(counts, [("绿茶", 300_000), ("a1", 300_000), ("，", 300_000), ("终", 1)])
 
@@ -71,7 +74,9 @@ def test_weights_equal_those_of_spark_ml(spark):
         for index in row.tf.indices.tolist()
     ]
     frequencies = term_weights.term_frequencies(tokenized)
-    assert_rows(term_weights.tf_idf(frequencies, term_weights.row_count(tokenized)).drop("tf"), expected)
+    assert_rows(
+        term_weights.tf_idf(frequencies, term_weights.row_count(tokenized)).drop("tf"), expected
+    )
 
 
 def test_a_term_has_one_weight_per_count_and_none_if_it_is_everywhere(spark):
@@ -95,7 +100,14 @@ def test_colliding_terms_share_their_buckets_weight(spark):
         return counts[doc_id][bucket] * math.log(31 / (df[bucket] + 1))
 
     expected = [
-        (doc_id, term, tf, bucket_of[term], counts[doc_id][bucket_of[term]], weight(doc_id, bucket_of[term]))
+        (
+            doc_id,
+            term,
+            tf,
+            bucket_of[term],
+            counts[doc_id][bucket_of[term]],
+            weight(doc_id, bucket_of[term]),
+        )
         for doc_id, tokens in documents
         for term, tf in Counter(tokens).items()
     ]

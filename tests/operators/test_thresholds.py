@@ -31,7 +31,9 @@ def threshold_by_hand(values: list[float], iterations: int) -> float:
         for value in values:
             distances = [abs(value - centre) for centre in centres]
             members[distances.index(min(distances))].append(value)
-        centres = [sum(own) / len(own) if own else old for own, old in zip(members, centres, strict=True)]
+        centres = [
+            sum(own) / len(own) if own else old for own, old in zip(members, centres, strict=True)
+        ]
     return float(max(*centres, 0))
 
 
@@ -42,11 +44,13 @@ def as_table(spark, groups):
 
 @pytest.mark.parametrize(("max_values_per_task", "iterations"), [(10**6, 20), (10**6, 2), (1, 5)])
 def test_thresholds_are_exact_within_and_across_tasks(spark, max_values_per_task, iterations):
+    rows = as_table(spark, GROUPS)
     result = hot_thresholds(
-        as_table(spark, GROUPS), "shop", "qty", iterations=iterations, max_values_per_task=max_values_per_task
+        rows, "shop", "qty", iterations=iterations, max_values_per_task=max_values_per_task
     )
     assert {row.shop: (row.value_count, row.threshold) for row in result.collect()} == {
-        name: (len(values), threshold_by_hand(values, iterations)) for name, values in GROUPS.items()
+        name: (len(values), threshold_by_hand(values, iterations))
+        for name, values in GROUPS.items()
     }
 
 

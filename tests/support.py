@@ -46,7 +46,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
     different = [pair for pair in zip(actual, expected, strict=False) if not _close(*pair)]
-    assert len(actual) == len(expected) and not different, (len(actual), len(expected), different[:3])
+    assert len(actual) == len(expected) and not different, (
+        len(actual), len(expected), different[:3]
+    )
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:

@@ -33,4 +33,6 @@ def test_a_job_prints_or_saves_its_result(spark, odd_dir, tmp_path, capsys):
     cli.main(command)
     assert "2015-10-15" in capsys.readouterr().out
     cli.main([*command, "--save-result", str(tmp_path / "report")])
-    assert_rows(spark.read.parquet(str(tmp_path / "report")), [(1, 1, "STORE", date(2015, 10, 15), 1)])
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "report")), [(1, 1, "STORE", date(2015, 10, 15), 1)]
+    )

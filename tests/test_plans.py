@@ -39,7 +39,9 @@ def test_rows_of_a_hot_key_stay_spread_out(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=16).select(key)
     joined = lookup(rows, spark.range(40_000).toDF("key"), ["key"])
-    per_task = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
+    per_task = Counter(
+        task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0
+    )
     assert per_task.total() == 20_000 and len(per_task) >= 6
 
 
@@ -57,7 +59,10 @@ def test_scratch_folders_are_new_and_shared(spark):
 
 def test_task_count_grows_with_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
-    counts = [task_count(spark, size, min_per_task=10, max_per_task=1000) for size in (0, 1000 * cores, 10**9)]
+    counts = [
+        task_count(spark, size, min_per_task=10, max_per_task=1000)
+        for size in (0, 1000 * cores, 10**9)
+    ]
     assert counts == [1, cores, 10**6]
 
 

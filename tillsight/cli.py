@@ -82,8 +82,12 @@ def build_parser() -> argparse.ArgumentParser:
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
-        command.add_argument("--save-result", metavar="DIR", help="new folder for the result, as Parquet")
-        command.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
+        command.add_argument(
+            "--save-result", metavar="DIR", help="new folder for the result, as Parquet"
+        )
+        command.add_argument(
+            "--show", type=int, default=20, help="rows to print if it is not saved"
+        )
     return parser
 
 

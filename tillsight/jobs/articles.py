@@ -128,7 +128,9 @@ def term_idf(
     return term_weights.term_statistics(corpus.tokenized()).select("term", "df", idf.alias("idf"))
 
 
-def noun_tf_idf(spark: SparkSession, data_dir: str, *, documents_file: str | None = None) -> DataFrame:
+def noun_tf_idf(
+    spark: SparkSession, data_dir: str, *, documents_file: str | None = None
+) -> DataFrame:
     """Weigh each article's nouns by their count in it and their rarity across articles."""
     corpus = Corpus(spark, data_dir, documents_file)
     return term_weights.tf_idf(corpus.noun_frequencies(), term_weights.row_count(corpus.documents))

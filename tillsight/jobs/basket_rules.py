@@ -50,10 +50,14 @@ def basket_frequent_itemsets(
 
 
 def approx_frequent_itemsets(
-    spark: SparkSession, data_dir: str, *, min_support: float = MIN_SUPPORT, max_error: float = 0.005
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_support: float = MIN_SUPPORT,
+    max_error: float = 0.005,
 ) -> DataFrame:
     """Find frequent sets in a sample whose size depends on ``max_error`` and not on the table."""
-    baskets = with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+    baskets = _table_baskets(spark, data_dir)
     return _as_text(sampled_itemsets(baskets, min_support, max_error), "items")
 
 
@@ -83,7 +87,7 @@ def basket_rule_suggestions(
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Suggest further items for every basket, by the rules that all baskets give."""
-    baskets = with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+    baskets = _table_baskets(spark, data_dir)
     rules = association_rules(frequent_itemsets(baskets, min_support), min_confidence)
     return suggest_items(baskets, rules)
 
@@ -97,7 +101,7 @@ def merchant_frequent_itemsets(
     max_size: int | None = None,
 ) -> DataFrame:
     """List each merchant's frequent sets of items, measured against its own baskets."""
-    baskets = with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+    baskets = _table_baskets(spark, data_dir)
     itemsets = frequent_itemsets_by_group(
         baskets, "business_id", min_support, min_count=min_count, max_size=max_size
     )
@@ -124,11 +128,11 @@ def merchant_association_rules(
     """
     with JobRun(spark, "merchant_association_rules", output) as run:
         if archive_dir:
-            baskets = _read_archive(spark, archive_dir, rcfile_items)
+            baskets = with_item_sets(_read_archive(spark, archive_dir, rcfile_items))
         else:
-            baskets = read_table(spark, data_dir, "sold_baskets")
+            baskets = _table_baskets(spark, data_dir)
         itemsets = frequent_itemsets_by_group(
-            with_item_sets(baskets), "business_id", min_support, min_count=min_count, max_size=max_size
+            baskets, "business_id", min_support, min_count=min_count, max_size=max_size
         )
         rules = materialize(association_rules(itemsets, min_confidence, ["business_id"]))
         fields = rules.select(
@@ -150,12 +154,16 @@ def merchant_rule_suggestions(
     min_count: int = 1,
 ) -> DataFrame:
     """Suggest further items for every basket, by the rules of the merchant that sold it."""
-    baskets = with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+    baskets = _table_baskets(spark, data_dir)
     itemsets = frequent_itemsets_by_group(baskets, "business_id", min_support, min_count=min_count)
     rules = association_rules(itemsets, min_confidence, ["business_id"])
     return suggest_items(baskets, rules, ["business_id"])
 
 
+def _table_baskets(spark: SparkSession, data_dir: str | None) -> DataFrame:
+    return with_item_sets(read_table(spark, data_dir, "sold_baskets"))
+
+
 def _read_archive(spark: SparkSession, archive_dir: str, rcfile_items: int | None) -> DataFrame:
     """Archived baskets have no ids, so each gets one made of its content and its copy number."""
     if rcfile_items:

@@ -31,7 +31,8 @@ SHOP_TOP_ITEMS = f"""
 
 SHOP_HOT_THRESHOLDS = f"""
     SELECT shop_id, count(*) AS item_count, threshold FROM ({_TOTALS})
-    JOIN ({thresholds(f"SELECT shop_id AS owner, qty AS value FROM ({_TOTALS})")}) ON owner = shop_id
+    JOIN ({thresholds(f"SELECT shop_id AS owner, qty AS value FROM ({_TOTALS})")})
+        ON owner = shop_id
     GROUP BY ALL
 """
 

@@ -77,7 +77,9 @@ class LoanLines:
         rejected = malformed_lines(self.lines, self.feature_count)
         set_aside(run, "malformed_lines", rejected, strict=strict)
 
-    def list_unseen(self, run: JobRun, profile: CategoryProfile, *, strict: bool = False) -> DataFrame:
+    def list_unseen(
+        self, run: JobRun, profile: CategoryProfile, *, strict: bool = False
+    ) -> DataFrame:
         """Store and count the scoring cells that ``profile`` does not cover."""
         unseen = profile.uncovered(self.only(SCORING).parsed())
         cells = unseen.select("line_id", "feature", "uid", "code", "problem")
@@ -169,4 +171,5 @@ def loan_feature_ranking(
     )
     by_rank = roc_area(values, "value", keys=["feature"]).select("feature", "roc_area")
     features = from_rows(spark, [(feature,) for feature in range(feature_count)], "feature int")
-    return features.join(linear.join(by_rank, "feature"), "feature", "left").fillna({"missing_count": 0})
+    measured = features.join(linear.join(by_rank, "feature"), "feature", "left")
+    return measured.fillna({"missing_count": 0})

@@ -69,7 +69,7 @@ UNSEEN_CATEGORIES = f"""{_WITH_CELLS}
     FROM encoded WHERE NOT is_training AND code IS NOT NULL AND problem IS NOT NULL
 """
 
-_FEATURES_AS_SCORES = "SELECT feature AS owner, value AS score, label FROM encoded WHERE is_training"
+_AS_SCORES = "SELECT feature AS owner, value AS score, label FROM encoded WHERE is_training"
 
 FEATURE_RANKING = f"""{_WITH_CELLS}
     SELECT feature, count(*) FILTER (cell = '-1') AS missing_count,
@@ -78,6 +78,6 @@ FEATURE_RANKING = f"""{_WITH_CELLS}
            any_value(roc_area) AS roc_area
     FROM (SELECT unnest(range(48))::INT AS feature)
     LEFT JOIN (FROM encoded WHERE is_training) USING (feature)
-    LEFT JOIN ({roc_areas(_FEATURES_AS_SCORES)}) ON owner = feature
+    LEFT JOIN ({roc_areas(_AS_SCORES)}) ON owner = feature
     GROUP BY feature
 """

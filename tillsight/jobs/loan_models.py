@@ -47,8 +47,9 @@ def loan_forest_classifier_holdout(
 ) -> DataFrame:
     """Train a forest classifier and measure its probabilities and classes on held-out lines."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.forest_classifier(trees, depth)
     with JobRun(spark, "loan_forest_classifier_holdout", output) as run:
-        return _holdout(run, loans, supervised.forest_classifier(trees, depth))
+        return _holdout(run, loans, learner)
 
 
 def loan_forest_regressor_holdout(
@@ -63,8 +64,9 @@ def loan_forest_regressor_holdout(
 ) -> DataFrame:
     """Train a regression forest and measure how well it ranks held-out lines."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.forest_regressor(trees, depth)
     with JobRun(spark, "loan_forest_regressor_holdout", output) as run:
-        return _holdout(run, loans, supervised.forest_regressor(trees, depth)).drop("prediction")
+        return _holdout(run, loans, learner).drop("prediction")
 
 
 def loan_boosted_regressor_holdout(
@@ -79,8 +81,9 @@ def loan_boosted_regressor_holdout(
 ) -> DataFrame:
     """Train boosted regression trees and measure how well they rank held-out lines."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.boosted_regressor(trees, depth)
     with JobRun(spark, "loan_boosted_regressor_holdout", output) as run:
-        return _holdout(run, loans, supervised.boosted_regressor(trees, depth)).drop("prediction")
+        return _holdout(run, loans, learner).drop("prediction")
 
 
 def loan_short_boosting_holdout(
@@ -96,8 +99,9 @@ def loan_short_boosting_holdout(
 ) -> DataFrame:
     """Train a quick boosted scorer that takes codes as numbers, and rank held-out lines with it."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.boosted_regressor(trees, depth, bins)
     with JobRun(spark, "loan_short_boosting_holdout", output) as run:
-        return _holdout(run, loans, supervised.boosted_regressor(trees, depth, bins)).drop("prediction")
+        return _holdout(run, loans, learner).drop("prediction")
 
 
 def loan_boosted_classifier_holdout(
@@ -112,8 +116,9 @@ def loan_boosted_classifier_holdout(
 ) -> DataFrame:
     """Train a small boosted classifier and measure how well it ranks held-out lines."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.boosted_classifier(trees, depth)
     with JobRun(spark, "loan_boosted_classifier_holdout", output) as run:
-        return _holdout(run, loans, supervised.boosted_classifier(trees, depth)).drop("prediction")
+        return _holdout(run, loans, learner).drop("prediction")
 
 
 def loan_svm_holdout(
@@ -127,8 +132,9 @@ def loan_svm_holdout(
 ) -> DataFrame:
     """Train a linear support vector machine and measure how its margins rank held-out lines."""
     loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    learner = supervised.linear_svm(iterations)
     with JobRun(spark, "loan_svm_holdout", output) as run:
-        return _holdout(run, loans, supervised.linear_svm(iterations)).drop("prediction")
+        return _holdout(run, loans, learner).drop("prediction")
 
 
 def loan_model_comparison(
@@ -152,12 +158,16 @@ def loan_model_comparison(
         def trial(model: str) -> tuple[DataFrame, float | None]:
             scorer = learners[model].fit(rows.where(~F.col("held_out")), "line_id", arities)
             scored = scorer.score(rows.where("held_out"))
-            scored = materialize(scored.select(F.lit(model).alias("model"), "line_id", "label", "score"))
+            scored = materialize(
+                scored.select(F.lit(model).alias("model"), "line_id", "label", "score")
+            )
             area = roc_area(scored).first().roc_area
             return with_figure(scored, "roc_area", area), area
 
         results, areas = zip(*map_concurrently(spark, trial, list(learners)), strict=True)
-        measured = {model: area for model, area in zip(learners, areas, strict=True) if area is not None}
+        measured = {
+            model: area for model, area in zip(learners, areas, strict=True) if area is not None
+        }
         run.report(roc_areas=measured, best_model=max(measured, key=measured.get, default=None))
     return union_all(results)
 
@@ -175,8 +185,9 @@ def loan_forest_scores(
 ) -> DataFrame:
     """Train a regression forest on all labelled applicants and score the unlabelled ones."""
     loans = LoanLines.read(spark, data_dir, training_file, scoring_file, feature_count)
+    learner = supervised.forest_regressor(trees, depth)
     with JobRun(spark, "loan_forest_scores", output) as run:
-        return _score_all(run, loans, supervised.forest_regressor(trees, depth), "score")
+        return _score_all(run, loans, learner, "score")
 
 
 def loan_boosted_scores(
@@ -192,8 +203,9 @@ def loan_boosted_scores(
 ) -> DataFrame:
     """Train boosted trees on all labelled applicants and score the unlabelled ones."""
     loans = LoanLines.read(spark, data_dir, training_file, scoring_file, feature_count)
+    learner = supervised.boosted_regressor(trees, depth)
     with JobRun(spark, "loan_boosted_scores", output) as run:
-        return _score_all(run, loans, supervised.boosted_regressor(trees, depth), "score")
+        return _score_all(run, loans, learner, "score")
 
 
 def loan_forest_classes(
@@ -209,8 +221,9 @@ def loan_forest_classes(
 ) -> DataFrame:
     """Train a forest classifier on all labelled applicants and classify the unlabelled ones."""
     loans = LoanLines.read(spark, data_dir, training_file, scoring_file, feature_count)
+    learner = supervised.forest_classifier(trees, depth)
     with JobRun(spark, "loan_forest_classes", output) as run:
-        return _score_all(run, loans, supervised.forest_classifier(trees, depth), "prediction")
+        return _score_all(run, loans, learner, "prediction")
 
 
 def _split(run: JobRun, loans: LoanLines) -> tuple[DataFrame, Mapping[int, int]]:
@@ -232,14 +245,18 @@ def _holdout(run: JobRun, loans: LoanLines, learner: supervised.Learner) -> Data
     return with_figure(scored, "roc_area", area)
 
 
-def _score_all(run: JobRun, loans: LoanLines, learner: supervised.Learner, result: str) -> DataFrame:
+def _score_all(
+    run: JobRun, loans: LoanLines, learner: supervised.Learner, result: str
+) -> DataFrame:
     """Apply a model of all training lines to both files, and write ``uid,result`` lines."""
     loans.set_aside_malformed(run)
     profile = loans.profile()
     loans.list_unseen(run, profile)
     rows = materialize(profile.encode(loans.parsed()).drop("cells"))
     is_training = F.col("source_file") == TRAINING
-    scored = materialize(learner.fit(rows.where(is_training), "line_id", profile.arities).score(rows))
+    scored = materialize(
+        learner.fit(rows.where(is_training), "line_id", profile.arities).score(rows)
+    )
     applicants = scored.where(F.col("source_file") == SCORING).select("uid", result)
     write_delimited(applicants, run.path("results"), ",")
     _report_quality(run, scored.where(is_training), "training")

@@ -37,7 +37,9 @@ def train_test_split(
     return read_table(spark, data_dir, "weather_readings").select("reading_id", subset)
 
 
-def weather_sparse_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def weather_sparse_lines(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Export labelled readings as sparse ``label index:value`` lines, and read them back."""
     with JobRun(spark, "weather_sparse_lines", output) as run:
         write_sparse_lines(_labelled_readings(spark, data_dir), run.path("sparse_lines"))
@@ -107,17 +109,19 @@ def _labelled_readings(spark: SparkSession, data_dir: str | None) -> DataFrame:
     )
 
 
-def _holdout(run: JobRun, data_dir: str | None, sparse_file: str | None, learner: Learner) -> DataFrame:
+def _holdout(
+    run: JobRun, data_dir: str | None, sparse_file: str | None, learner: Learner
+) -> DataFrame:
     """Train without the held-out rows, write ``trees.txt``, and score all rows."""
     if sparse_file:
-        rows = materialize(
-            read_sparse_lines(run.spark, sparse_file, id_column="reading_id").select(
-                "reading_id", F.col("label").cast("int"), vector_to_array("features").alias("features")
-            )
-        )
+        lines = read_sparse_lines(run.spark, sparse_file, id_column="reading_id")
+        features = vector_to_array("features").alias("features")
+        rows = materialize(lines.select("reading_id", F.col("label").cast("int"), features))
     else:
         rows = _labelled_readings(run.spark, data_dir)
-    rows = rows.withColumn("held_out", is_chosen("reading_id", share=HOLDOUT_SHARE, seed=SPLIT_SEED))
+    rows = rows.withColumn(
+        "held_out", is_chosen("reading_id", share=HOLDOUT_SHARE, seed=SPLIT_SEED)
+    )
     scorer = learner.fit(rows.where(~F.col("held_out")), "reading_id")
     write_small_file(run.spark, run.path("trees.txt"), describe_trees(scorer))
     return scorer.score(rows)

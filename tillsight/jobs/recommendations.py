@@ -136,7 +136,10 @@ def approx_top_items_by_factors(
     count: int = LIST_LENGTH,
     recall: float = 0.95,
 ) -> DataFrame:
-    """Like ``top_items_by_factors``, but search only enough to find ``recall`` of the best items."""
+    """Serve nearly the best items from stored factors, searching only part of the catalogue.
+
+    The search is sized to find the share ``recall`` of the truly best items.
+    """
     factors = _stored_factors(spark, data_dir, factors_dir)
     return approx_top_items(factors.members, factors.items, count, recall)
 

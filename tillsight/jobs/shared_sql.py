@@ -99,7 +99,7 @@ def distinct_term_weights(documents: str) -> str:
 
 
 def itemsets(baskets: str) -> str:
-    """``owner``, ``items``, ``freq`` and ``basket_count`` for a query of ``owner`` and ``items``."""
+    """``owner``, ``items``, ``freq`` and ``basket_count`` for a query of ``owner, items``."""
     return f"""
         WITH RECURSIVE
         numbered AS MATERIALIZED (
@@ -138,8 +138,10 @@ def rules(baskets: str) -> str:
 
 
 def thresholds(values: str) -> str:
-    """``owner`` and ``threshold`` after 20 k-means steps, for a query of ``owner`` and ``value``."""
-    mean = "least(greatest(favg(value) FILTER ({0}), min(value) FILTER ({0})), max(value) FILTER ({0}))"
+    """``owner`` and ``threshold`` after 20 k-means steps, for a query of ``owner, value``."""
+    # Clamping keeps the rounded mean of equal values equal to them.
+    mean = """least(
+        greatest(favg(value) FILTER ({0}), min(value) FILTER ({0})), max(value) FILTER ({0}))"""
     return f"""
         WITH RECURSIVE
         points AS MATERIALIZED (SELECT owner, value::DOUBLE AS value FROM ({values})),

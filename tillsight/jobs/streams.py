@@ -31,7 +31,7 @@ from tillsight.sources.merged_table import MergedTable, newest_by, summed_by
 from tillsight.sources.outputs import JobRun
 from tillsight.sources.quarantine import set_aside
 from tillsight.sources.tables import SCHEMAS
-from tillsight.streaming.feeds import STATE_ON_DISK, catch_up, stream_table
+from tillsight.streaming.feeds import STATE_ON_DISK, catch_up, first_deliveries, stream_table
 from tillsight.streaming.order_ledger import current_orders_table
 
 __all__ = [
@@ -58,15 +58,16 @@ def stream_daily_order_counts(
     """
     report = orders.DailyReport(statuses, first_day, last_day)
     with JobRun(spark, "stream_daily_order_counts", output) as run:
-        counts = MergedTable(
-            spark, run.path("daily_order_counts"), orders.REPORT_SCHEMA, newest_by(orders.REPORT_KEYS)
-        )
+        path = run.path("daily_order_counts")
+        counts = MergedTable(spark, path, orders.REPORT_SCHEMA, newest_by(orders.REPORT_KEYS))
         changed = report.counts(stream_table(run, data_dir, "trade_orders"))
         catch_up(run, changed, counts.upsert, "update")
     return counts.read()
 
 
-def stream_current_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_current_orders(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep a table of each order's newest version, though versions repeat and overtake others."""
     with JobRun(spark, "stream_current_orders", output) as run:
         table = current_orders_table(spark, run.path("current_orders"))
@@ -78,7 +79,9 @@ def stream_current_orders(spark: SparkSession, data_dir: str, *, output: str | N
     return table.read()
 
 
-def stream_shop_item_totals(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_shop_item_totals(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Keep each shop's sales per item name, counting a line once however late its copies come.
 
     That takes one state entry per line ever seen, which is kept on disk rather than in memory.
@@ -95,7 +98,7 @@ def stream_shop_item_totals(spark: SparkSession, data_dir: str, *, output: str |
             totals.upsert(orders.shop_item_totals(new_lines), batch)
 
         lines = orders.countable_lines(stream_table(run, data_dir, "order_items"))
-        catch_up(run, lines.dropDuplicates(["line_id"]), add, settings=STATE_ON_DISK)
+        catch_up(run, first_deliveries(lines, "line_id"), add, settings=STATE_ON_DISK)
     return totals.read()
 
 
@@ -151,7 +154,9 @@ def stream_loan_scores(
     return scores.read()
 
 
-def _stored_loan_model(run: JobRun, data_dir: str, feature_count: int) -> tuple[CategoryProfile, Scorer]:
+def _stored_loan_model(
+    run: JobRun, data_dir: str, feature_count: int
+) -> tuple[CategoryProfile, Scorer]:
     """Load the job's model, training it first if need be. The profile is written last."""
     spark = run.spark
     if not files.is_complete(spark, run.path("profile")):

@@ -28,7 +28,9 @@ def _ranked_pairs(owner: str, x: str, y: str) -> str:
     """
 
 
-WEATHER_CORRELATION = f"SELECT {_COEFFICIENTS} FROM ({_ranked_pairs('0', 'temperature', 'pressure')})"
+WEATHER_CORRELATION = f"""
+    SELECT {_COEFFICIENTS} FROM ({_ranked_pairs("0", "temperature", "pressure")})
+"""
 
 STATION_CORRELATIONS = f"""
     SELECT owner AS station_id, {_COEFFICIENTS}

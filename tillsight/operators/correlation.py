@@ -79,7 +79,9 @@ def approx_spearman_matrix(rows: DataFrame, measures: Sequence[str], bins: int =
         )
         for number, (x, y) in enumerate(pairs)
     ]
-    estimates = spearman(binned.select(F.inline(F.array(cells))).dropna(), "x_bin", "y_bin", ["pair"])
+    estimates = spearman(
+        binned.select(F.inline(F.array(cells))).dropna(), "x_bin", "y_bin", ["pair"]
+    )
     names = from_rows(
         rows.sparkSession,
         [(number, x, y, counts[f"{x}_{number}"]) for number, (x, y) in enumerate(pairs)],

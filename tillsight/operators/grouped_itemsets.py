@@ -52,11 +52,15 @@ def frequent_itemsets_by_group(
     total, most_chunks = sizes.agg(F.sum("basket_count"), F.max("chunks")).first()
     tasks = task_count(baskets.sparkSession, total or 0, min_per_task=5_000, max_per_task=500_000)
     chunk = part_number("basket_id", parts=F.col("chunks")).alias("chunk")
-    chunked = lookup(baskets, sizes, [group]).select(group, "basket_count", "chunks", chunk, "items")
+    chunked = lookup(baskets, sizes, [group]).select(
+        group, "basket_count", "chunks", chunk, "items"
+    )
 
     # Mining costs far more than the shuffled bytes suggest, so Spark must not merge these tasks.
     shared_out = chunked.repartition(tasks, group, "chunk")
-    itemsets = materialize(_mine_chunks(shared_out, group, support, min_count, max_size or math.inf))
+    itemsets = materialize(
+        _mine_chunks(shared_out, group, support, min_count, max_size or math.inf)
+    )
     if total and most_chunks > 1:
         is_split = F.col("chunks") > 1
         recounted = _recount(chunked.where(is_split), itemsets.where(is_split), group)
@@ -107,8 +111,8 @@ def _recount(chunked: DataFrame, found: DataFrame, group: str) -> DataFrame:
 
 
 def _counted_schema(chunked: DataFrame, group: str) -> str:
-    group_type = chunked.schema[group].dataType.simpleString()
-    return f"{group} {group_type}, basket_count bigint, chunks int, items array<string>, freq bigint"
+    key = f"{group} {chunked.schema[group].dataType.simpleString()}"
+    return f"{key}, basket_count bigint, chunks int, items array<string>, freq bigint"
 
 
 def _as_batch(
@@ -116,7 +120,10 @@ def _as_batch(
 ) -> pa.RecordBatch:
     """Counted sets, each with the group columns of the first of ``rows``."""
     first_row = np.zeros(len(counted), np.int64)
-    shared = {name: rows[name].take(first_row).combine_chunks() for name in (group, "basket_count", "chunks")}
+    shared = {
+        name: rows[name].take(first_row).combine_chunks()
+        for name in (group, "basket_count", "chunks")
+    }
     items = pa.array([items for items, _ in counted], pa.list_(pa.string()))
     freq = pa.array([freq for _, freq in counted], pa.int64())
     return pa.record_batch({**shared, "items": items, "freq": freq})

@@ -56,7 +56,7 @@ def attribute_itemsets(
     # A cell that fixes a column to "no value" is not an itemset.
     is_itemset = (F.size("items") + F.col("summed_over") == len(columns)) & (F.size("items") > 0)
     is_frequent = meets_support(F.col("freq"), rows.agg(F.count("*")).scalar(), min_support)
-    return cells.select(itemset, "freq", "summed_over").where(is_itemset & is_frequent).drop("summed_over")
+    return cells.select("*", itemset).where(is_itemset & is_frequent).select("items", "freq")
 
 
 def sampled_itemsets(
@@ -69,7 +69,9 @@ def sampled_itemsets(
     """
     needed = math.log(2 / _SAMPLING_RISK) / (2 * max_error**2)
     share = min(1.0, needed / max(1, baskets.count()))
-    sample = materialize(baskets.where(is_chosen("basket_id", share=share, seed=seed)).select("items"))
+    sample = materialize(
+        baskets.where(is_chosen("basket_id", share=share, seed=seed)).select("items")
+    )
     support = F.try_divide(F.col("freq"), F.lit(sample.count()))
     return frequent_itemsets(sample, min_support).select("items", support.alias("support_estimate"))
 

@@ -58,7 +58,11 @@ def with_running_total(
             _with_sums(piece_totals, group, ["_range"])
             .withColumn("_pieces", F.count("*").over(Window.partitionBy(*group)))
             .where(F.col("_pieces") > 1)
-            .select(*piece, F.col("weight_before").alias("_carry"), F.col("weight_total").alias("_total"))
+            .select(
+                *piece,
+                F.col("weight_before").alias("_carry"),
+                F.col("weight_total").alias("_total"),
+            )
         )
         summed = summed.join(F.broadcast(split_groups), piece, "left").withColumns(
             {

@@ -51,9 +51,8 @@ class Segmenter:
         if self._pattern is None:
             tokenized = self._tokenize_by_join(rows, text)
         else:
-            tokenized = RegexTokenizer(
-                inputCol=text, outputCol="tokens", pattern=self._pattern, gaps=False, toLowercase=False
-            ).transform(rows)
+            tokenizer = RegexTokenizer(pattern=self._pattern, gaps=False, toLowercase=False)
+            tokenized = tokenizer.setInputCol(text).setOutputCol("tokens").transform(rows)
         if self._has_padded_terms:
             trimmed = F.array_remove(F.transform("tokens", _trimmed), "")
             tokenized = tokenized.withColumn("tokens", trimmed)

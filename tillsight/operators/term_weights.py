@@ -59,7 +59,7 @@ def idf(document_count: Column, df: Column, min_df: int = 0) -> Column:
 
 
 def term_statistics(tokenized: DataFrame) -> DataFrame:
-    """Per ``term`` in ``tokens``: its ``occurrences`` overall, and ``df``, the rows that hold it."""
+    """Per ``term`` in ``tokens``: its ``occurrences``, and ``df``, the rows that hold it."""
     # Each row's tokens are followed by its distinct tokens, so one aggregation yields both counts.
     listed = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("position", "term")
     is_occurrence = F.col("position") < F.col("token_count")

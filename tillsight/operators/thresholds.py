@@ -80,16 +80,20 @@ def hot_rows(
 
     Without ``group``, all rows are clustered together. ``rows`` is read twice.
     """
-    grouped = rows.withColumn("_group", F.col(group) if group else F.lit(0)).where(is_finite(value))
-    thresholds = hot_thresholds(grouped, "_group", value, clusters, iterations)
-    return (
-        lookup(grouped, thresholds, ["_group"])
-        .where(F.col(value) >= F.col("cutoff"))
-        .select(*rows.columns, "threshold")
-    )
+    rows = rows.where(is_finite(value))
+    if group:
+        compared = lookup(rows, hot_thresholds(rows, group, value, clusters, iterations), [group])
+    else:
+        pooled = rows.withColumn("pool", F.lit(0))
+        only = materialize(hot_thresholds(pooled, "pool", value, clusters, iterations))
+        figures = {name: only.select(name).scalar() for name in ("threshold", "cutoff")}
+        compared = rows.withColumns(figures)
+    return compared.where(F.col(value) >= F.col("cutoff")).select(*rows.columns, "threshold")
 
 
-def _settle_within_tasks(counts: DataFrame, group: str, clusters: int, iterations: int) -> DataFrame:
+def _settle_within_tasks(
+    counts: DataFrame, group: str, clusters: int, iterations: int
+) -> DataFrame:
     """Run all steps in one pass, for groups that are known to have few distinct values."""
 
     @F.pandas_udf(_STATE)
@@ -103,7 +107,9 @@ def _settle_within_tasks(counts: DataFrame, group: str, clusters: int, iteration
         F.sum("weight").alias("value_count"),
         F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("counts"),
     )
-    return gathered.select(group, "value_count", settle("counts.value", "counts.weight").alias("state"))
+    return gathered.select(
+        group, "value_count", settle("counts.value", "counts.weight").alias("state")
+    )
 
 
 def _settle_across_tasks(
@@ -125,7 +131,9 @@ def _settle_across_tasks(
     mantissa = (F.col("value") / F.pow(F.lit(2.0), exponent)).cast("bigint").cast("decimal(18)")
     cluster = F.size(F.filter("borders", lambda border: F.col("value") > border))
 
-    groups = materialize(ranges.select(group, "value_count", start("smallest", "largest").alias("state")))
+    groups = materialize(
+        ranges.select(group, "value_count", start("smallest", "largest").alias("state"))
+    )
     for _ in range(iterations):
         sums = (
             lookup(counts, groups.select(group, "state.borders"), [group])
@@ -135,7 +143,9 @@ def _settle_across_tasks(
                 F.sum("weight").alias("weight"),
             )
             .groupBy(group)
-            .agg(F.collect_list(F.struct("cluster", "exponent", "mantissa", "weight")).alias("sums"))
+            .agg(
+                F.collect_list(F.struct("cluster", "exponent", "mantissa", "weight")).alias("sums")
+            )
         )
         groups = materialize(
             groups.join(sums, group).select(
@@ -150,7 +160,9 @@ def _settle_across_tasks(
     return groups.drop("previous")
 
 
-def _settle(values: list[float], weights: list[int], clusters: int, iterations: int) -> list[Fraction]:
+def _settle(
+    values: list[float], weights: list[int], clusters: int, iterations: int
+) -> list[Fraction]:
     """Final centres of ascending values. With prefix sums, a step is a few binary searches."""
     ratios = [value.as_integer_ratio() for value in values]
     scale = max(denominator for _, denominator in ratios)

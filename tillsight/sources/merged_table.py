@@ -64,7 +64,9 @@ class MergedTable:
         return self._combined(self._newest("snapshots", up_to), up_to)
 
     def _combined(self, snapshot: int, up_to: int) -> DataFrame:
-        rows = self._scan("changes", [n for n in self._complete("changes") if snapshot < n <= up_to])
+        rows = self._scan(
+            "changes", [n for n in self._complete("changes") if snapshot < n <= up_to]
+        )
         if snapshot >= 0:
             rows = self._scan("snapshots", [snapshot]).unionByName(rows)
         return self.merge(rows) if self.merge else rows.drop("batch")

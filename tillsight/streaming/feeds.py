@@ -1,9 +1,12 @@
 """Reading a table as a stream of files, and running a stream until it has caught up."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tillsight.plans.parallelism import partition_count
 from tillsight.session import session_settings
 from tillsight.sources import files
 from tillsight.sources.outputs import JobRun
@@ -20,7 +23,9 @@ STATE_ON_DISK = {
 }
 
 
-def stream_table(run: JobRun, data_dir: str, name: str, min_batches: int = MIN_BATCHES) -> DataFrame:
+def stream_table(
+    run: JobRun, data_dir: str, name: str, min_batches: int = MIN_BATCHES
+) -> DataFrame:
     """Stream a table with its declared schema, in about ``min_batches`` batches or more.
 
     A folder is streamed in place, and a later run picks up the files added since. A table that is
@@ -32,7 +37,7 @@ def stream_table(run: JobRun, data_dir: str, name: str, min_batches: int = MIN_B
     if not files.is_folder(spark, source):
         source = run.path("deliveries")
         if not files.is_complete(spark, source):
-            file_count = min_batches * max(1, table.rdd.getNumPartitions())
+            file_count = min_batches * max(1, partition_count(table))
             write_parquet(table.repartition(file_count), source)
         table = spark.read.schema(SCHEMAS[name]).parquet(source)
     per_batch = min(MAX_FILES_PER_BATCH, max(1, len(table.inputFiles()) // min_batches))
@@ -40,6 +45,21 @@ def stream_table(run: JobRun, data_dir: str, name: str, min_batches: int = MIN_B
     return reader.parquet(source)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each ``key``'s first row, however much later its copies arrive.
+
+    Spark's stateful step shuffles every row, so copies within a task are dropped beforehand.
+    Otherwise a record that is delivered very many times would swamp one partition.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key], return_index=True)
+            yield batch.take(first_rows)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+
+
 def catch_up(
     run: JobRun,
     stream: DataFrame,
