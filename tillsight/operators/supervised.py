@@ -191,6 +191,5 @@ def _training_vector(feature_count: int, arities: Mapping[int, int]) -> Column:
     }
     present = {kind: entries for kind, entries in attributes.items() if entries}
     metadata = {"ml_attr": {"num_attrs": feature_count, "attrs": present}}
-    return array_to_vector(F.zip_with("features", limits, known)).alias(
-        "features", metadata=metadata
-    )
+    vector = array_to_vector(F.zip_with("features", limits, known))
+    return vector.alias("features", metadata=metadata)
