@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.frames import from_rows
 from tillsight.functions.vectors import double_array, is_finite
-from tillsight.operators.ranking import with_running_total
-from tillsight.plans.joins import lookup
+from tillsight.operators.ranking import with_centred_rank
 from tillsight.plans.lineage import materialize
 
 
@@ -41,12 +40,11 @@ def pearson(x: Column, y: Column) -> Column:
 def spearman(pairs: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataFrame:
     """The correlation of average ranks within each group, for rows without nulls.
 
-    Only distinct values are ranked, so ties make the work smaller instead of skewing it.
+    Only distinct pairs are ranked, so ties make the work smaller instead of skewing it.
     """
-    cells = materialize(pairs.groupBy(*keys, x, y).agg(F.count("*").alias("weight")))
-    ranked = cells
-    for measure, rank in ((x, "x_rank"), (y, "y_rank")):
-        ranked = lookup(ranked, _centred_ranks(cells, keys, measure, rank), [*keys, measure])
+    cells = pairs.groupBy(*keys, x, y).agg(F.count("*").alias("weight"))
+    by_x = materialize(with_centred_rank(cells, keys, x, y, F.col("weight"), "x_rank"))
+    ranked = with_centred_rank(by_x, keys, y, x, F.col("weight"), "y_rank")
 
     def moment(first: str, second: str) -> Column:
         return F.sum(F.col(first) * F.col(second) * F.col("weight"))
@@ -79,9 +77,8 @@ def approx_spearman_matrix(rows: DataFrame, measures: Sequence[str], bins: int =
         )
         for number, (x, y) in enumerate(pairs)
     ]
-    estimates = spearman(
-        binned.select(F.inline(F.array(cells))).dropna(), "x_bin", "y_bin", ["pair"]
-    )
+    binned_pairs = binned.select(F.inline(F.array(cells))).dropna()
+    estimates = spearman(binned_pairs, "x_bin", "y_bin", ["pair"])
     names = from_rows(
         rows.sparkSession,
         [(number, x, y, counts[f"{x}_{number}"]) for number, (x, y) in enumerate(pairs)],
@@ -92,14 +89,6 @@ def approx_spearman_matrix(rows: DataFrame, measures: Sequence[str], bins: int =
     )
 
 
-def _centred_ranks(cells: DataFrame, keys: Sequence[str], measure: str, name: str) -> DataFrame:
-    """Each distinct value's average rank, less the mean rank of its group."""
-    counts = cells.groupBy(*keys, measure).agg(F.sum("weight").alias("weight"))
-    ranked = with_running_total(counts, keys, [measure], F.col("weight"))
-    rank = F.col("weight_before") + (F.col("weight") - F.col("weight_total")) / 2
-    return ranked.select(*keys, measure, rank.alias(name))
-
-
 def _quantile_bins(series: DataFrame, bins: int) -> tuple[DataFrame, dict[str, int]]:
     """Replace every column by its bin number, and count the non-null values of each.
 

@@ -38,41 +38,29 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``weight_before``, summed over a group's earlier rows, and its ``weight_total``.
 
-    Rows are cut into evenly sized ranges of the sort order. Each range is summed on its own and
-    shifted by the totals of the ranges before it, so a group may span any number of tasks.
     Keys must not be null, and ``order_by`` must be unique within a group.
     """
-    ranged = rows.repartitionByRange(*keys, *order_by).withColumns(
-        {"_all": F.lit(0), "_range": F.spark_partition_id(), "_weight": weight}
-    )
-    # Range borders come from a sample; storing the rows fixes them for both uses below.
-    ranged = materialize(ranged)
-    ranges = partition_count(ranged)
-    group = list(keys) or ["_all"]
-    piece = [*group, "_range"]
-    summed = _with_sums(ranged.repartitionById(ranges, "_range"), piece, order_by)
-    if ranges > 1:
-        piece_totals = ranged.groupBy(*piece).agg(F.sum("_weight").alias("_weight"))
-        # Only the first and last group of a range can reach beyond it: two rows per range.
-        split_groups = (
-            _with_sums(piece_totals, group, ["_range"])
-            .withColumn("_pieces", F.count("*").over(Window.partitionBy(*group)))
-            .where(F.col("_pieces") > 1)
-            .select(
-                *piece,
-                F.col("weight_before").alias("_carry"),
-                F.col("weight_total").alias("_total"),
-            )
-        )
-        summed = summed.join(F.broadcast(split_groups), piece, "left").withColumns(
-            {
-                "weight_before": F.col("weight_before") + F.coalesce("_carry", F.lit(0)),
-                "weight_total": F.coalesce("_total", "weight_total"),
-            }
-        )
+    ranges = _SortedRanges(rows, [*keys, *order_by], weight)
+    summed = ranges.with_sums(ranges.rows, keys, "weight_before", "weight_total")
     return summed.select(*rows.columns, "weight_before", "weight_total")
 
 
+def with_centred_rank(
+    rows: DataFrame, keys: Sequence[str], value: str, spread_by: str, weight: Column, name: str
+) -> DataFrame:
+    """Add the rank of ``value`` in its group less the group's mean rank; ties share their average.
+
+    Each row stands for ``weight`` rows. ``spread_by`` does not affect ranks, but lets the rows of
+    one very common value be shared among tasks. None of the columns may be null.
+    """
+    ranges = _SortedRanges(rows, [*keys, value, spread_by], weight)
+    in_group = ranges.with_sums(ranges.rows, keys, "_earlier", "_in_group")
+    in_tie = ranges.with_sums(in_group, [*keys, value], "_earlier_tied", "_tied")
+    smaller = F.col("_earlier") - F.col("_earlier_tied")
+    rank = smaller + (F.col("_tied") - F.col("_in_group")) / 2
+    return in_tie.select(*rows.columns, rank.alias(name))
+
+
 def with_row_index(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in the order of a unique key."""
     numbered = with_running_total(rows, [], order_by, F.lit(1))
@@ -96,13 +84,53 @@ def with_copy_numbers(rows: DataFrame, name: str, batch_size: int = 10_000) -> D
     return batches.select(*rows.columns, F.explode(numbers).alias(name))
 
 
-def _with_sums(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+class _SortedRanges:
+    """Rows cut into evenly sized ranges of a sort order, one range per task.
+
+    A running sum is taken within each range and shifted by the totals of the ranges before it, so
+    a group may span any number of tasks.
+    """
+
+    def __init__(self, rows: DataFrame, sort_order: Sequence[str], weight: Column) -> None:
+        ranged = rows.repartitionByRange(*sort_order).withColumns(
+            {"_all": F.lit(0), "_range": F.spark_partition_id(), "_weight": weight}
+        )
+        # Range borders come from a sample; storing the rows fixes them for every later use.
+        self._stored = materialize(ranged)
+        self._range_count = partition_count(self._stored)
+        self._sort_order = sort_order
+        self.rows = self._stored.repartitionById(max(1, self._range_count), "_range")
+
+    def with_sums(self, rows: DataFrame, keys: Sequence[str], before: str, total: str) -> DataFrame:
+        """Sum the weights of ``self.rows`` per ``keys``, which must begin the sort order."""
+        group = list(keys) or ["_all"]
+        piece = ["_range", *group]
+        summed = rows.withColumns(_sums(piece, self._sort_order[len(keys) :], before, total))
+        if self._range_count <= 1:
+            return summed
+
+        # Only the first and last group of a range can reach beyond it: two rows per range.
+        split_groups = (
+            self._stored.groupBy(*piece)
+            .agg(F.sum("_weight").alias("_weight"))
+            .withColumns(_sums(group, ["_range"], "_carry", "_whole"))
+            .withColumn("_pieces", F.count("*").over(Window.partitionBy(*group)))
+            .where(F.col("_pieces") > 1)
+            .select(*piece, "_carry", "_whole")
+        )
+        shifted = {
+            before: F.col(before) + F.coalesce("_carry", F.lit(0)),
+            total: F.coalesce("_whole", total),
+        }
+        joined = summed.join(F.broadcast(split_groups), piece, "left")
+        return joined.withColumns(shifted).drop("_carry", "_whole")
+
+
+def _sums(
+    keys: Sequence[str], order_by: Sequence[str], before: str, total: str
+) -> dict[str, Column]:
     ordered = Window.partitionBy(*keys).orderBy(*order_by)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {
-            "weight_before": F.sum("_weight").over(so_far) - F.col("_weight"),
-            "weight_total": F.sum("_weight").over(everything),
-        }
-    )
+    weight = F.sum("_weight")
+    return {before: weight.over(so_far) - F.col("_weight"), total: weight.over(everything)}

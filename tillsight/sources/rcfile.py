@@ -16,7 +16,7 @@ from tillsight.frames import from_rows
 from tillsight.plans.lineage import scratch_folder
 from tillsight.sources import files
 from tillsight.sources.delimited import day_folder
-from tillsight.sources.jdbc import EMBEDDED_DRIVER, embedded_url
+from tillsight.sources.jdbc import embedded_url
 
 # Plain STORED AS RCFILE would choose binary cells.
 _TEXT_CELLS = "org.apache.hadoop.hive.serde2.columnar.ColumnarSerDe"
@@ -75,7 +75,7 @@ def _catalog_session(context: SparkContext) -> SparkSession:
         # Keeps many small days from being written one after another by a single task.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "javax.jdo.option.ConnectionURL": f"{embedded_url(spark)};create=true",
-        "javax.jdo.option.ConnectionDriverName": EMBEDDED_DRIVER,
+        "javax.jdo.option.ConnectionDriverName": "org.apache.derby.jdbc.EmbeddedDriver",
         "hive.metastore.uris": "",
         "hive.exec.scratchdir": f"{scratch}/hive",
         "hive.exec.dynamic.partition.mode": "nonstrict",

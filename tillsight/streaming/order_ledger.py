@@ -34,16 +34,12 @@ class OrderLedger:
         """
         batch = self._orders.last_batch() + 1
         incoming = materialize(current_orders(load))
-        stored = materialize(
-            lookup(self.orders(), incoming.select("order_id"), ["order_id"], "left_semi")
-        )
-        stored_at = stored.select("order_id", F.col("updated_at").alias("stored_at"))
-        newer = materialize(
-            incoming.join(stored_at, "order_id", "left")
-            .where(F.col("stored_at").isNull() | (F.col("updated_at") > F.col("stored_at")))
-            .drop("stored_at")
-        )
-        replaced = stored.join(newer, "order_id", "left_semi")
+        stored = lookup(self.orders(), incoming.select("order_id"), ["order_id"], "left_semi")
+        previous = stored.select("order_id", F.struct(*stored.columns).alias("previous"))
+        is_new = F.isnull("previous") | (F.col("updated_at") > F.col("previous.updated_at"))
+        changed = materialize(incoming.join(previous, "order_id", "left").where(is_new))
+        newer = changed.drop("previous")
+        replaced = changed.where(F.isnotnull("previous")).select("previous.*")
 
         changes = newer.withColumn("change", F.lit(1)).unionByName(
             replaced.withColumn("change", F.lit(-1))
