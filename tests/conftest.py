@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Fails any join that the optimizer reduces to a Cartesian product.
         "spark.sql.crossJoin.enabled": "false",
         # A zone with clock changes, so that any dependence on it shows.

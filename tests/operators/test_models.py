@@ -57,6 +57,14 @@ def test_splitting_a_hot_item_barely_changes_its_predictions(spark):
     assert errors[1] == pytest.approx(errors[0], abs=0.005), errors
 
 
+def test_a_pair_that_is_split_on_both_sides_keeps_its_rating(spark):
+    rows = [(1, 1, 50.0)] * 4000 + [(2, 2, 10.0)]
+    ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
+    factors = RatingMatrix(ratings, shard_ratings=500).factorize(iterations=5)
+    for row in factors.predict(ratings.distinct()).collect():
+        assert row.prediction == pytest.approx(row.rating, rel=0.02)
+
+
 def test_codes_shift_only_when_training_has_negative_ones(spark):
     cells = [['"-1"', '"2"', "-1.0"], ['"0"', '"5"', "-1"], ['"3"', "-1", "7"]]
     rows = from_rows(spark, zip(cells), "cells array<string>")

@@ -17,6 +17,11 @@ def is_chosen(*key: Column | str, share: float, seed: int) -> Column:
     return top_53_bits < share * 2**53
 
 
+def is_held_out(*key: Column | str, share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED) -> Column:
+    """True for the rows that a model must not be trained on, so that it can be measured."""
+    return is_chosen(*key, share=share, seed=seed)
+
+
 def part_number(*key: Column | str, parts: Column | int) -> Column:
     """Spread keys evenly over the numbers from 0 to ``parts - 1``."""
     return F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int")

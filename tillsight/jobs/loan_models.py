@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.frames import union_all, with_figure
-from tillsight.functions.sampling import HOLDOUT_SHARE, SPLIT_SEED, is_chosen
+from tillsight.functions.sampling import is_held_out
 from tillsight.jobs.loan_data import LoanLines
 from tillsight.operators import supervised
 from tillsight.operators.metrics import classification_errors, hard_roc_area, roc_area
 from tillsight.operators.wide_lines import FEATURE_COUNT, SCORING, TRAINING
+from tillsight.plans.joins import lookup
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import map_concurrently
 from tillsight.sources.delimited import write_delimited
@@ -155,21 +156,16 @@ def loan_model_comparison(
     with JobRun(spark, "loan_model_comparison", output) as run:
         rows, arities = _split(run, loans)
 
-        def trial(model: str) -> tuple[DataFrame, float | None]:
+        def trial(model: str) -> DataFrame:
             scorer = learners[model].fit(rows.where(~F.col("held_out")), "line_id", arities)
             scored = scorer.score(rows.where("held_out"))
-            scored = materialize(
-                scored.select(F.lit(model).alias("model"), "line_id", "label", "score")
-            )
-            area = roc_area(scored).first().roc_area
-            return with_figure(scored, "roc_area", area), area
-
-        results, areas = zip(*map_concurrently(spark, trial, list(learners)), strict=True)
-        measured = {
-            model: area for model, area in zip(learners, areas, strict=True) if area is not None
-        }
+            return scored.select(F.lit(model).alias("model"), "line_id", "label", "score")
+
+        scores = materialize(union_all(map_concurrently(spark, trial, list(learners))))
+        areas = materialize(roc_area(scores, keys=["model"]).select("model", "roc_area"))
+        measured = dict(sorted(areas.dropna().collect()))
         run.report(roc_areas=measured, best_model=max(measured, key=measured.get, default=None))
-    return union_all(results)
+    return lookup(scores, areas, ["model"])
 
 
 def loan_forest_scores(
@@ -231,7 +227,7 @@ def _split(run: JobRun, loans: LoanLines) -> tuple[DataFrame, Mapping[int, int]]
     training = loans.only(TRAINING)
     training.set_aside_malformed(run)
     profile = training.profile()
-    held_out = is_chosen("line_id", share=HOLDOUT_SHARE, seed=SPLIT_SEED).alias("held_out")
+    held_out = is_held_out("line_id").alias("held_out")
     rows = profile.encode(training.parsed()).select("line_id", "label", held_out, "features")
     return materialize(rows), profile.arities
 
@@ -254,9 +250,8 @@ def _score_all(
     loans.list_unseen(run, profile)
     rows = materialize(profile.encode(loans.parsed()).drop("cells"))
     is_training = F.col("source_file") == TRAINING
-    scored = materialize(
-        learner.fit(rows.where(is_training), "line_id", profile.arities).score(rows)
-    )
+    scorer = learner.fit(rows.where(is_training), "line_id", profile.arities)
+    scored = materialize(scorer.score(rows))
     applicants = scored.where(F.col("source_file") == SCORING).select("uid", result)
     write_delimited(applicants, run.path("results"), ",")
     _report_quality(run, scored.where(is_training), "training")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.frames import with_figure
-from tillsight.functions.sampling import HOLDOUT_SHARE, SPLIT_SEED, is_chosen
+from tillsight.functions.sampling import HOLDOUT_SHARE, SPLIT_SEED, is_held_out
 from tillsight.functions.vectors import is_finite, vector_entries
 from tillsight.jobs.weather import MEASURES
 from tillsight.operators.metrics import classification_errors, mean_squared_error
@@ -32,7 +32,7 @@ def train_test_split(
     spark: SparkSession, data_dir: str, *, test_share: float = HOLDOUT_SHARE, seed: int = SPLIT_SEED
 ) -> DataFrame:
     """Split readings into ``train`` and ``test`` by nothing but the seed and their ids."""
-    is_test = is_chosen("reading_id", share=test_share, seed=seed)
+    is_test = is_held_out("reading_id", share=test_share, seed=seed)
     subset = F.when(is_test, "test").otherwise("train").alias("subset")
     return read_table(spark, data_dir, "weather_readings").select("reading_id", subset)
 
@@ -119,9 +119,7 @@ def _holdout(
         rows = materialize(lines.select("reading_id", F.col("label").cast("int"), features))
     else:
         rows = _labelled_readings(run.spark, data_dir)
-    rows = rows.withColumn(
-        "held_out", is_chosen("reading_id", share=HOLDOUT_SHARE, seed=SPLIT_SEED)
-    )
+    rows = rows.withColumn("held_out", is_held_out("reading_id"))
     scorer = learner.fit(rows.where(~F.col("held_out")), "reading_id")
     write_small_file(run.spark, run.path("trees.txt"), describe_trees(scorer))
     return scorer.score(rows)
