@@ -5,12 +5,14 @@ import pytest
 
 from tests.support import assert_rows
 from tillsight.frames import from_rows
+from tillsight.operators import factorization
 from tillsight.operators.categories import CategoryProfile
 from tillsight.operators.factorization import Factors, RatingMatrix, score_maps
-from tillsight.operators.metrics import mean_squared_error
+from tillsight.operators.split_als import split_als
 from tillsight.operators.supervised import Scorer, forest_classifier, linear_svm, required_bins
 from tillsight.operators.trees import tree_nodes
 
+RATINGS = "member_id bigint, item_id bigint, rating double"
 LABELLED = "id int, label int, features array<double>"
 
 
@@ -22,7 +24,7 @@ def test_factors_recover_ratings_for_ids_that_collide_in_32_bits(spark, tmp_path
         for m, member in enumerate(ids)
         for i, item in enumerate(ids)
     ]
-    ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
+    ratings = from_rows(spark, rows, RATINGS)
     factors = RatingMatrix(ratings).factorize(rank=2, iterations=5)
     predicted = factors.predict(ratings).collect()
     assert [row.prediction for row in predicted] == pytest.approx(
@@ -39,30 +41,47 @@ def test_factors_recover_ratings_for_ids_that_collide_in_32_bits(spark, tmp_path
     assert tuple(lists) == (1, pytest.approx({ids[3]: 4, ids[2]: 3}, abs=0.2))
 
 
-def test_splitting_a_hot_item_barely_changes_its_predictions(spark):
+def skewed_ratings() -> list[tuple[int, int, float]]:
+    """Item 0 is rated by everyone, member 0 rates everything, and one pair repeats a lot."""
     random = np.random.default_rng(9)
-    tastes, traits = random.uniform(1, 3, (4000, 2)), random.uniform(0, 2, (21, 2))
-    rows = [
-        (member, item, float(tastes[member] @ traits[item] + random.normal(0, 0.1)))
-        for member in range(4000)
-        for item in (0, 0, *random.integers(1, 21, 4).tolist())
-    ]
-    ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
-    errors = []
-    for shard_ratings in (10**6, 1000):
-        factors = RatingMatrix(ratings, shard_ratings).factorize(rank=2)
-        assert factors.items.count() == 21
-        of_hot_item = factors.predict(ratings.where("item_id = 0"))
-        errors.append(of_hot_item.agg(mean_squared_error("rating", "prediction")).first()[0])
-    assert errors[1] == pytest.approx(errors[0], abs=0.005), errors
-
-
-def test_a_pair_that_is_split_on_both_sides_keeps_its_rating(spark):
-    rows = [(1, 1, 50.0)] * 4000 + [(2, 2, 10.0)]
-    ratings = from_rows(spark, rows, "member_id bigint, item_id bigint, rating double")
-    factors = RatingMatrix(ratings, shard_ratings=500).factorize(iterations=5)
-    for row in factors.predict(ratings.distinct()).collect():
-        assert row.prediction == pytest.approx(row.rating, rel=0.02)
+    pairs = [(member, item) for member in range(200) for item in (0, *random.integers(1, 90, 2))]
+    pairs += [(0, item) for item in range(90)] + [(0, 0)] * 300
+    return [(member, int(item), float(random.integers(1, 100))) for member, item in pairs]
+
+
+def least_squares(ratings, other_side: dict, regularization: float) -> dict:
+    """One half-step by the textbook, for ``(id, other_id, rating)`` rows."""
+    solved = {}
+    for key in {row[0] for row in ratings}:
+        rated = np.array([other_side[other] for own, other, _ in ratings if own == key])
+        values = [rating for own, _, rating in ratings if own == key]
+        penalty = regularization * len(values) * np.eye(rated.shape[1])
+        solved[key] = np.linalg.solve(rated.T @ rated + penalty, rated.T @ values)
+    return solved
+
+
+def test_splitting_hot_ids_over_blocks_gives_the_textbook_iteration(spark):
+    rows = skewed_ratings()
+    ratings = from_rows(spark, rows, RATINGS)
+    before, _ = split_als(ratings, 8, 0.01, iterations=1, seed=0, blocks=1)
+    members, items = split_als(ratings, 8, 0.01, iterations=2, seed=0, blocks=6)
+
+    by_item = [(item, member, rating) for member, item, rating in rows]
+    expected_items = least_squares(by_item, dict(before.collect()), 0.01)
+    expected_members = least_squares(rows, expected_items, 0.01)
+    for fitted, expected in ((items, expected_items), (members, expected_members)):
+        ids, vectors = zip(*sorted(fitted.collect()), strict=True)
+        assert list(ids) == sorted(expected)
+        np.testing.assert_allclose(vectors, [expected[key] for key in ids], rtol=1e-6, atol=1e-6)
+
+
+def test_an_id_too_large_for_a_task_never_reaches_sparks_solver(spark, monkeypatch):
+    monkeypatch.setattr(factorization, "MAX_BLOCK_WORK", 5000)
+    monkeypatch.delattr(factorization, "ALS")
+    ratings = from_rows(spark, [(2**62, 1, 50.0)] * 4000 + [(2, 2, 10.0)], RATINGS)
+    predicted = RatingMatrix(ratings).factorize(iterations=2).predict(ratings.distinct())
+    predictions = sorted(row.prediction for row in predicted.collect())
+    assert predictions == pytest.approx([10, 50], rel=0.01)
 
 
 def test_codes_shift_only_when_training_has_negative_ones(spark):

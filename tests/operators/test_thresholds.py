@@ -42,7 +42,7 @@ def as_table(spark, groups):
     return from_rows(spark, rows, "shop string, qty double")
 
 
-@pytest.mark.parametrize(("max_values_per_task", "iterations"), [(10**6, 20), (10**6, 2), (1, 5)])
+@pytest.mark.parametrize(("max_values_per_task", "iterations"), [(10**6, 20), (10**6, 2), (1, 20)])
 def test_thresholds_are_exact_within_and_across_tasks(spark, max_values_per_task, iterations):
     rows = as_table(spark, GROUPS)
     result = hot_thresholds(

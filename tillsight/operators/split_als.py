@@ -1,0 +1,110 @@
+"""Alternating least squares for ratings in which one member or item is too large for a task.
+
+Spark's own solver gathers all ratings of an id in one task. But an id's normal equations are a sum
+over its ratings, so here several tasks each add up a share, and the shares are combined before
+solving. The result is the same model, at the price of slower iterations.
+"""
+
+import math
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.functions.sampling import part_number
+from tillsight.functions.vectors import mean_vector
+from tillsight.operators.leaders import factor_matrix
+from tillsight.plans.joins import lookup
+from tillsight.plans.lineage import materialize
+
+
+def split_als(
+    ratings: DataFrame, rank: int, regularization: float, iterations: int, seed: int, blocks: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(member_id, factors)`` and ``(item_id, factors)``; they do not depend on ``blocks``."""
+    pairs = materialize(
+        ratings.groupBy("member_id", "item_id").agg(
+            F.count("*").alias("weight"), F.sum(F.col("rating").cast("double")).alias("total")
+        )
+    )
+    shard_pairs = math.ceil(pairs.count() / blocks / 4)
+    item_side = _Side(pairs, "item_id", "member_id", blocks, shard_pairs)
+    member_side = _Side(pairs, "member_id", "item_id", blocks, shard_pairs)
+
+    # Hashes scaled so that a starting vector has a length of about 1.
+    scale = math.sqrt(3 / rank) / 2**63
+    start = F.transform(
+        F.sequence(F.lit(1), F.lit(rank)), lambda axis: F.xxhash64(F.lit(seed), "id", axis) * scale
+    )
+    members = pairs.select(F.col("member_id").alias("id")).distinct().withColumn("factors", start)
+    for _ in range(iterations):
+        items = item_side.solve(members, regularization)
+        members = member_side.solve(items, regularization)
+    return members.toDF("member_id", "factors"), items.toDF("item_id", "factors")
+
+
+class _Side:
+    """The rated pairs in even blocks by ``id``. Only an id with very many spans several blocks."""
+
+    def __init__(self, pairs: DataFrame, own: str, other: str, blocks: int, shard_pairs: int):
+        pairs = pairs.withColumnsRenamed({own: "id", other: "other_id"})
+        shards = pairs.groupBy("id").agg(F.ceil(F.count("*") / shard_pairs).alias("shards"))
+        shard = F.coalesce(part_number("other_id", parts=F.col("shards")), F.lit(0))
+        placed = lookup(pairs, shards.where(F.col("shards") > 1), ["id"], "left").select(
+            *pairs.columns,
+            F.isnotnull("shards").alias("is_split"),
+            ((part_number("id", parts=blocks) + shard) % blocks).alias("block"),
+        )
+        self._pairs = materialize(placed)
+        self._needs = materialize(
+            self._pairs.select("block", "other_id").distinct().toDF("to", "id")
+        )
+
+    def solve(self, other_side: DataFrame, regularization: float) -> DataFrame:
+        """This side's best ``(id, factors)``, given the other's. A block gets each vector once."""
+
+        def solve_block(pairs: pa.Table, others: pa.Table) -> pa.Table:
+            return _solve_block(pairs.sort_by("id"), others, regularization)
+
+        @F.pandas_udf("array<double>")
+        def solve_combined(equations: pd.Series) -> pd.Series:
+            return pd.Series([_solution(numbers) for numbers in equations])
+
+        delivered = self._needs.join(other_side, "id").groupBy("to")
+        results = materialize(
+            self._pairs.groupBy("block")
+            .cogroup(delivered)
+            .applyInArrow(solve_block, "id bigint, is_split boolean, numbers array<double>")
+        )
+        whole = results.where(~F.col("is_split")).select("id", "numbers")
+        # The mean of the shares has the same solution as their sum.
+        split = results.where("is_split").groupBy("id").agg(mean_vector("numbers").alias("numbers"))
+        return whole.union(split.select("id", solve_combined("numbers"))).toDF("id", "factors")
+
+
+def _solve_block(pairs: pa.Table, others: pa.Table, regularization: float) -> pa.Table:
+    """Each id's vector or, for an id that is split, this block's share of its equations."""
+    vectors = factor_matrix(others)
+    rows = pc.index_in(pairs["other_id"], others["id"]).to_numpy()
+    weights, totals = pairs["weight"].to_numpy(), pairs["total"].to_numpy()
+    ids, starts = np.unique(pairs["id"].to_numpy(), return_index=True)
+    are_split = pairs["is_split"].to_numpy()[starts]
+    penalty = regularization * np.eye(vectors.shape[1])
+
+    numbers = []
+    for is_split, (first, stop) in zip(are_split, pairwise([*starts, len(pairs)]), strict=True):
+        rated, weight = vectors[rows[first:stop]], weights[first:stop]
+        left_side = (rated.T * weight) @ rated + weight.sum() * penalty
+        equations = np.append(left_side, totals[first:stop] @ rated)
+        numbers.append(equations if is_split else _solution(equations))
+    return pa.table({"id": ids, "is_split": are_split, "numbers": numbers})
+
+
+def _solution(equations: np.ndarray) -> np.ndarray:
+    """Solve a square matrix followed by a right-hand side, given as one flat array."""
+    rank = math.isqrt(len(equations))
+    return np.linalg.solve(equations[:-rank].reshape(rank, rank), equations[-rank:])
