@@ -1,6 +1,7 @@
 """Size-checked joins, lineage cuts and task counts."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +58,28 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def session_without_checkpoints(master: str, configured: str | None) -> Mock:
+    session = Mock()
+    session.conf.get.return_value = configured
+    session.sparkContext.master = master
+    session.sparkContext.getCheckpointDir.return_value = None
+    return session
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_checkpoints("yarn", None))
+    session = session_without_checkpoints("yarn", "hdfs:///shared")
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_a_local_session_falls_back_to_a_temporary_folder():
+    session = session_without_checkpoints("local[2]", None)
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_task_count_grows_with_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
     counts = [

@@ -25,11 +25,6 @@ def parse_integer(text: Column) -> Column:
     return F.when(matches(text, INTEGER), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The double spelled by an integer with optional decimals, else null."""
-    return F.when(matches(text, DECIMAL), text.try_cast("double"))
-
-
 def cast_or_fail(text: Column, data_type: str, name: str) -> Column:
     """Cast a field, failing the job on a malformed value whether or not ANSI mode is on."""
     message = F.concat(F.lit(f"Malformed {data_type} in {name}: '"), text, F.lit("'"))

@@ -12,7 +12,7 @@ _WITH_CELLS = f"""
                ), false) - 1 AS first_bad
         FROM loan_lines WHERE source_file IN ('training', 'scoring')
     ),
-    judged AS MATERIALIZED (
+    checked AS MATERIALIZED (
         SELECT *, CASE
             WHEN fields = [''] THEN 'empty'
             WHEN len(fields) <> if(is_training, 50, 49) THEN 'field_count'
@@ -29,7 +29,7 @@ _WITH_CELLS = f"""
                    CASE WHEN NOT is_training THEN try_cast(fields[1] AS BIGINT) END AS uid,
                    CASE WHEN is_training THEN try_cast(fields[1] AS INT) END AS label,
                    unnest(range(48))::INT AS feature, unnest(cells) AS cell
-            FROM judged WHERE verdict = 'ok'
+            FROM checked WHERE verdict = 'ok'
         )
     ),
     profile AS (
@@ -48,7 +48,7 @@ _WITH_CELLS = f"""
 LINE_VERDICTS = f"""{_WITH_CELLS}
     SELECT line_id, source_file, verdict,
            CASE WHEN verdict = 'feature' THEN first_bad::INT END AS bad_feature
-    FROM judged
+    FROM checked
 """
 
 CATEGORY_PROFILE = f"""{_WITH_CELLS}

@@ -157,6 +157,8 @@ def linear_svm(iterations: int = 100, regularization: float = 0.01) -> Learner:
         "regParam": regularization,
         "fitIntercept": False,
         "standardization": False,
+        # Spark's tighter default costs many more passes and no longer changes the ranking.
+        "tol": 1e-4,
     }
     return Learner(LinearSVC, settings)
 

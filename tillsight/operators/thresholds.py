@@ -125,39 +125,33 @@ def _settle_across_tasks(
     def step(centres: pd.Series, partial_sums: pd.Series) -> pd.DataFrame:
         return _states(map(_moved_by_partial_sums, centres, partial_sums))
 
-    # A double is a whole mantissa times a power of two, and whole numbers add up without error.
+    initial = start("smallest", "largest").alias("state")
+    groups = materialize(ranges.select(group, "value_count", initial))
+    for _ in range(iterations):
+        sums = _partial_sums(lookup(counts, groups.select(group, "state.borders"), [group]), group)
+        moved = {"previous": F.col("state.centres"), "state": step("state.centres", "sums")}
+        groups = materialize(groups.join(sums, group).withColumns(moved).drop("sums"))
+        if groups.where(F.col("previous") != F.col("state.centres")).isEmpty():
+            break
+    return groups.drop("previous")
+
+
+def _partial_sums(counts: DataFrame, group: str) -> DataFrame:
+    """Per group, the exact ``sums`` of its values by cluster and binary exponent.
+
+    A double is a whole mantissa times a power of two, and whole numbers add up without error.
+    There are only about two thousand exponents, which bounds the length of the list.
+    """
     magnitude = F.coalesce(F.floor(F.log2(F.abs("value"))), F.lit(0))
     exponent = F.greatest(magnitude - 54, F.lit(-1074))
     mantissa = (F.col("value") / F.pow(F.lit(2.0), exponent)).cast("bigint").cast("decimal(18)")
     cluster = F.size(F.filter("borders", lambda border: F.col("value") > border))
-
-    groups = materialize(
-        ranges.select(group, "value_count", start("smallest", "largest").alias("state"))
+    parts = counts.groupBy(group, cluster.alias("cluster"), exponent.alias("exponent")).agg(
+        F.sum(mantissa * F.col("weight")).cast("string").alias("mantissa"),
+        F.sum("weight").alias("weight"),
     )
-    for _ in range(iterations):
-        sums = (
-            lookup(counts, groups.select(group, "state.borders"), [group])
-            .groupBy(group, cluster.alias("cluster"), exponent.alias("exponent"))
-            .agg(
-                F.sum(mantissa * F.col("weight")).cast("string").alias("mantissa"),
-                F.sum("weight").alias("weight"),
-            )
-            .groupBy(group)
-            .agg(
-                F.collect_list(F.struct("cluster", "exponent", "mantissa", "weight")).alias("sums")
-            )
-        )
-        groups = materialize(
-            groups.join(sums, group).select(
-                group,
-                "value_count",
-                F.col("state.centres").alias("previous"),
-                step("state.centres", "sums").alias("state"),
-            )
-        )
-        if groups.where(F.col("previous") != F.col("state.centres")).isEmpty():
-            break
-    return groups.drop("previous")
+    part = F.struct("cluster", "exponent", "mantissa", "weight")
+    return parts.groupBy(group).agg(F.collect_list(part).alias("sums"))
 
 
 def _settle(

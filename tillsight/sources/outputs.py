@@ -8,10 +8,11 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans.lineage import scratch_folder
-from tillsight.sources.files import write_small_file
+from tillsight.sources.files import exists, write_small_file
 from tillsight.sources.tables import write_parquet
 
 REPORT_FILE = "_report.json"
+_CLAIMS = "_written_by"
 
 logger = logging.getLogger(__name__)
 
@@ -20,9 +21,10 @@ class JobRun:
     """One run of a job, used as a context manager.
 
     Each data set has a fixed name inside the output folder and replaces its own earlier version,
-    even a half-written one; nothing else in the folder is touched. ``_report.json`` holds the
-    reported figures and a status, which is ``finished`` only while all data sets belong to one
-    complete run. Without ``output``, a new folder below ``spark.checkpoint.dir`` is used.
+    even a half-written one. Anything else in the folder is left alone: if it is in the way, the
+    job fails instead. ``_report.json`` holds the reported figures and a status, which is
+    ``finished`` only while all data sets belong to one complete run. Without ``output``, a new
+    folder below ``spark.checkpoint.dir`` is used.
     """
 
     def __init__(self, spark: SparkSession, job: str, output: str | None = None) -> None:
@@ -44,8 +46,13 @@ class JobRun:
         self._write_report("finished" if error is None else "failed")
 
     def path(self, name: str) -> str:
-        """The location of the data set ``name``."""
-        return f"{self.folder}/{name}"
+        """The location of the data set ``name``, which must be free or already this job's."""
+        location, claim = f"{self.folder}/{name}", f"{self.folder}/{_CLAIMS}/{self.job}.{name}"
+        if not exists(self.spark, claim):
+            if exists(self.spark, location):
+                raise FileExistsError(f"{location} was not written by {self.job}, so it is kept")
+            write_small_file(self.spark, claim, "")
+        return location
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as Parquet and return the stored copy, so that they are computed once."""
@@ -59,7 +66,7 @@ class JobRun:
 
     def _write_report(self, status: str) -> None:
         report = {"job": self.job, "status": status, **self._figures}
-        write_small_file(self.spark, self.path(REPORT_FILE), _as_json(report) + "\n")
+        write_small_file(self.spark, f"{self.folder}/{REPORT_FILE}", _as_json(report) + "\n")
 
 
 def _as_json(figures: dict[str, Any]) -> str:
