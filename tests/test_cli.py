@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +21,11 @@ def test_help_is_available(capsys, arguments):
     assert "usage: tillsight" in capsys.readouterr().out
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    docs = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### `(\w+)`", docs, re.MULTILINE)) == sorted(cli.JOBS)
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     sweep = parse("rating_parameter_sweep --ranks 5 8 --regularizations 0.5")
     assert (sweep["ranks"], sweep["regularizations"], sweep["data_dir"]) == ([5, 8], [0.5], None)
