@@ -104,10 +104,24 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, keys: Sequence[str] = ()
     """Per ``basket_id``, each missing ``item`` that a rule suggests, at its best ``confidence``.
 
     A rule is filed under one item of its antecedent, so a basket meets only those rules of its
-    group that it shares that item with.
+    group that it shares that item with. A basket is copied once per item for that join, so it is
+    first reduced to the few frequent items that occur in rules at all.
     """
+    rules = materialize(rules)
+    both_sides = F.array_append("antecedent", F.col("consequent"))
+    rule_items = (
+        rules.select(*keys, F.explode(both_sides).alias("item"))
+        .groupBy(*keys)
+        .agg(F.collect_set("item").alias("rule_items"))
+    )
+    if keys:
+        baskets = lookup(baskets, rule_items, keys)
+    else:
+        baskets = baskets.withColumn("rule_items", rule_items.scalar())
+    reduced = baskets.withColumn("items", F.array_intersect("rule_items", "items"))
+
     filed = rules.drop("freq").withColumn("cue", F.col("antecedent")[0])
-    cues = baskets.select(*keys, "basket_id", "items", F.explode_outer("items").alias("cue"))
+    cues = reduced.withColumn("cue", F.explode_outer("items"))
     applies = F.size(F.array_except("antecedent", "items")) == 0
     return (
         lookup(cues, filed, [*keys, "cue"])
