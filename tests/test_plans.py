@@ -10,7 +10,7 @@ from tests.support import assert_rows, plan_of
 from tillsight.frames import from_rows
 from tillsight.plans.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup
 from tillsight.plans.lineage import materialize, scratch_folder, shared_folder
-from tillsight.plans.parallelism import map_concurrently, task_count
+from tillsight.plans.parallelism import map_concurrently, partition_count, spread, task_count
 from tillsight.session import session_settings
 
 
@@ -36,13 +36,13 @@ def test_lookup_equals_a_plain_join(spark, how):
 
 
 @pytest.mark.usefixtures("nothing_fits_broadcast", "limit_of_a_kilobyte", "many_partitions")
-def test_rows_of_a_hot_key_stay_spread_out(spark):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_rows_of_a_hot_key_stay_spread_out(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")).alias("key")
     rows = spark.range(40_000, numPartitions=16).select(key)
-    joined = lookup(rows, spark.range(40_000).toDF("key"), ["key"])
-    per_task = Counter(
-        task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0
-    )
+    joined = lookup(rows, spark.range(40_000).selectExpr("id AS key", "id"), ["key"], "left")
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    per_task = Counter(task for key, task in placed if key == hot_key)
     assert per_task.total() == 20_000 and len(per_task) >= 6
 
 
@@ -89,5 +89,12 @@ def test_task_count_grows_with_the_work(spark):
     assert counts == [1, cores, 10**6]
 
 
+def test_only_small_scans_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(100, numPartitions=cores + 1)
+    assert spread(wide) is wide
+    assert partition_count(spread(spark.range(100, numPartitions=1))) == cores
+
+
 def test_concurrent_results_keep_their_order(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [30, 1, 2]) == [30, 1, 2]

@@ -38,7 +38,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hot_keys = F.broadcast(_hot_keys(rows, keys))
     salts = F.coalesce("_salts", F.lit(1))
     # Unlike a hash of the row, the partition number also separates rows that are exact copies.
-    salt_of_row = F.pmod(F.spark_partition_id(), salts)
+    partition = F.spark_partition_id()
+    # A null key matches nothing, so such rows may go anywhere instead of all to one task.
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt_of_row = F.when(has_null_key, partition).otherwise(F.pmod(partition, salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted_rows, salted_table = (
         side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")

@@ -24,9 +24,14 @@ def partition_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores; leave larger ones in place."""
+    """Share out a small scan that would leave cores idle; larger ones stay in place."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) < cores else rows
+    splits = partition_count(rows)
+    if splits > cores:
+        return rows
+    # A Parquet row group is never divided, so all but one split of a file may be empty.
+    surely_busy = min(splits, len(rows.inputFiles()) or splits)
+    return rows.repartition(cores) if surely_busy < cores else rows
 
 
 def map_concurrently[T, R](
