@@ -31,3 +31,11 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 def with_figure(rows: DataFrame, name: str, figure: float | None) -> DataFrame:
     """Repeat a measured figure on every row; the column is a double even if there is none."""
     return rows.withColumn(name, F.lit(figure).cast("double"))
+
+
+def spare_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any letter case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

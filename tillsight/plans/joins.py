@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from tillsight.frames import spare_name
 from tillsight.plans.lineage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillsight.broadcastLimitBytes"
@@ -35,8 +36,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    salt_name, count_name = (spare_name(name, rows, table) for name in ("salt", "salts"))
+    hot_keys = F.broadcast(_hot_keys(rows, keys, count_name))
+    salts = F.coalesce(count_name, F.lit(1))
     # Unlike a hash of the row, the partition number also separates rows that are exact copies.
     partition = F.spark_partition_id()
     # A null key matches nothing, so such rows may go anywhere instead of all to one task.
@@ -44,23 +46,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     salt_of_row = F.when(has_null_key, partition).otherwise(F.pmod(partition, salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     salted_rows, salted_table = (
-        side.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
+        side.join(hot_keys, keys, "left").withColumn(salt_name, salt).drop(count_name)
         for side, salt in ((rows, salt_of_row), (table, every_salt))
     )
-    return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+    return salted_rows.join(salted_table, [*keys, salt_name], how).drop(salt_name)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that fill over a quarter of a shuffle partition, with their number of ``_salts``.
+def _hot_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The keys that fill over a quarter of a shuffle partition, with their salt count as ``name``.
 
     There are fewer of them than four times the number of partitions. They come from a sample,
     which decides only how rows are routed and never what the join returns.
     """
     quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.select(keys).sample(_KEY_SAMPLE, seed=0).groupBy(keys).count())
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salted = counts.select(*keys, F.ceil(share * quarters).cast("int").alias("_salts"))
-    return materialize(salted.where(F.col("_salts") > 1))
+    sample = rows.select(keys).sample(_KEY_SAMPLE, seed=0)
+    counts = materialize(sample.groupBy(keys).agg(F.count("*").alias(name)))
+    share = F.col(name) / counts.agg(F.sum(name)).scalar()
+    salted = counts.select(*keys, F.ceil(share * quarters).cast("int").alias(name))
+    return materialize(salted.where(F.col(name) > 1))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
