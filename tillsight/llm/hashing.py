@@ -103,3 +103,8 @@ def equal_runs(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     np.not_equal(ascending[1:], ascending[:-1], out=is_start[1:])
     starts = np.flatnonzero(is_start)
     return starts, np.diff(starts, append=len(ascending))
+
+
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest unsigned type that holds them all."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.columns import document_key, utf8, words
+from tillsight.llm.kneser_ney import fit_kneser_ney, score_texts
+from tillsight.llm.language_id import fit_language_identifier, identify_languages
 from tillsight.llm.line_dedup import dedup_lines
 from tillsight.llm.mixing import Source, mix_sources
 from tillsight.llm.packing import pack_pieces
+from tillsight.llm.quality import rate_quality
 from tillsight.llm.sharding import assign_shards, with_slots
 from tillsight.llm.tables import read_documents
 from tillsight.llm.tokens import token_pieces, tokenizer_file
@@ -22,6 +25,8 @@ SHARDS = 8
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 0
+LANGUAGE_FOLDS = 4
+HELD_OUT_FOLD = 2
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,29 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a trigram model of six sevenths of the corpus."""
+    docs = spread(read_documents(spark, data_dir)).withColumn("held_out", is_held_out(folds=7))
+    model = fit_kneser_ney(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth keeping, by the weighed votes of the quality rules."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rated = rate_quality(read_documents(spark, data_dir))
+    return rated.select("doc_id", *counts, "base_failed", "kept", "quality")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document."""
     sized = read_documents(spark, data_dir).select(
@@ -73,6 +101,24 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from the labels of three quarters of the corpus."""
+    predicted = with_languages(spread(read_documents(spark, data_dir)))
+    held_out = is_held_out(LANGUAGE_FOLDS).alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score")
+
+
+def is_held_out(folds: int) -> Column:
+    """True for one in ``folds`` documents, by a checksum that any system can repeat."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
+
+
+def with_languages(docs: DataFrame) -> DataFrame:
+    """Predict the language of all documents from those that are not held out."""
+    model = fit_language_identifier(docs.where(~is_held_out(LANGUAGE_FOLDS)))
+    return identify_languages(docs, model)
+
+
 def mix_by_words(docs: DataFrame, size: Column, identity: Column) -> DataFrame:
     """Weigh the sources 1, 2, 3, 1, ...; fuller documents are mildly preferred to fragments."""
 
