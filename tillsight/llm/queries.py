@@ -8,7 +8,9 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.chosen_path import near_duplicates
 from tillsight.llm.columns import document_key, utf8, words
+from tillsight.llm.embedding_dedup import link_embeddings
 from tillsight.llm.kneser_ney import fit_kneser_ney, score_texts
 from tillsight.llm.language_id import fit_language_identifier, identify_languages
 from tillsight.llm.line_dedup import dedup_lines
@@ -16,7 +18,8 @@ from tillsight.llm.mixing import Source, mix_sources
 from tillsight.llm.packing import pack_pieces
 from tillsight.llm.quality import rate_quality
 from tillsight.llm.sharding import assign_shards, with_slots
-from tillsight.llm.tables import read_documents
+from tillsight.llm.style_tree import extract_main_text
+from tillsight.llm.tables import read_documents, read_embeddings, read_pages
 from tillsight.llm.tokens import token_pieces, tokenizer_file
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
@@ -49,6 +52,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the component that they put it in."""
+    return link_embeddings(read_embeddings(spark, data_dir), threshold=0.95)
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
     return dedup_lines(spread(read_documents(spark, data_dir))).select(
@@ -108,6 +116,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out, "lang_pred", "score")
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where links need 85% of all three-word shingles in common."""
+    docs = spread(read_documents(spark, data_dir))
+    return near_duplicates(docs, width=3, threshold=0.85).drop("key")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    return extract_main_text(spread(read_pages(spark, data_dir)))
+
+
 def is_held_out(folds: int) -> Column:
     """True for one in ``folds`` documents, by a checksum that any system can repeat."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(HELD_OUT_FOLD)
