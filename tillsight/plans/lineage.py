@@ -41,6 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and store them reliably for the steps that read them."""
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
-        rows = rows.checkpoint()
+        rows = _without_runaway_estimate(rows.checkpoint())
         _materialized.add(rows)
     return rows
+
+
+def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a size estimate that has lost all meaning.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. After a few
+    rounds of both the number has millions of digits, and planning takes longer than running.
+    """
+    session, execution = stored.sparkSession, stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < 2**63:
+        return stored
+    rebuild = session._jsparkSession.internalCreateDataFrame
+    return DataFrame(rebuild(execution.toRdd(), stored._jdf.schema(), False), session)
