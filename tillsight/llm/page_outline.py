@@ -153,7 +153,8 @@ class _OutlineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].muted:
             self._pieces.append(data)
-            self._linked += len(data) if self._depths["a"] else 0
+            between_links = self._linked and not any(map(str.isalnum, data))
+            self._linked += len(data) if self._depths["a"] or between_links else 0
 
     def close(self) -> None:
         super().close()

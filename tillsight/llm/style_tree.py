@@ -182,7 +182,10 @@ def _important(boxes: list[dict], heart: int, cutoff: float) -> list[bool]:
     standing: list[bool] = []
     for number, box in enumerate(boxes):
         standing.append(number in trunk or standing[box["parent"]] and composite[number] >= bar)
-    return [up and _text_importance(box) >= bar for up, box in zip(standing, boxes, strict=True)]
+    return [
+        up and _text_importance(box) >= bar and box["link_share"] < 1
+        for up, box in zip(standing, boxes, strict=True)
+    ]
 
 
 def _declared_article(boxes: list[dict]) -> list[bool]:
