@@ -2,19 +2,20 @@
 
 Every batch adds one run at level 0. When a level has ``fan_in`` runs they are compacted into one
 run of the next, so a history of n batches is held in O(log n) runs. All runs are bucketed and
-sorted by hash, so merge joins and compactions read them without a shuffle.
+sorted by hash, so a merge join shuffles only the batch, never the history.
 
 A run counts only once its write is complete, so an interrupted batch can simply be added again.
 Nothing is overwritten or deleted: folders that ``LineRuns.runs`` does not list may be removed.
 """
 
 import uuid
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.frames import from_rows, union_all
+from tillsight.frames import from_rows
 from tillsight.plans.lineage import materialize
 from tillsight.sources import files
 
@@ -71,7 +72,7 @@ class LineRuns:
         batch = runs[-1].stop if runs else 0
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = runs[0].buckets if runs else partitions
-        self._write(entries.repartition(buckets, "line"), batch, batch + 1, 0, buckets)
+        self._write(entries, batch, batch + 1, 0, buckets)
         self._compact()
 
     def entries(self) -> DataFrame:
@@ -87,11 +88,17 @@ class LineRuns:
             self._write(self._merge(newest), first.start, last.stop, last.level + 1, last.buckets)
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        return (
-            union_all(map(self._read, runs))
-            .groupBy("line")
-            .agg(F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
-        )
+        # Not a union and an aggregate: Spark 4.1 omits their shuffle because the runs are bucketed,
+        # and then reads the runs without their buckets, so equal lines never meet.
+        def merge_two(older: DataFrame, newer: DataFrame) -> DataFrame:
+            later = newer.toDF("line", "more", "later_keeper").hint("merge")
+            return older.join(later, "line", "full").select(
+                "line",
+                (F.zeroifnull("documents") + F.zeroifnull("more")).alias("documents"),
+                F.coalesce("keeper", "later_keeper").alias("keeper"),
+            )
+
+        return reduce(merge_two, map(self._read, runs))
 
     # Spark knows of buckets only through its catalog, so a run is an external table there for a
     # moment. Dropping such a table leaves its files alone.
@@ -99,7 +106,7 @@ class LineRuns:
     def _write(self, entries: DataFrame, start: int, stop: int, level: int, buckets: int) -> None:
         table = _table_name()
         folder = f"{self._folder}/run-{start}-{stop}-{level}-{buckets}-{uuid.uuid4().hex}"
-        writer = entries.write.bucketBy(buckets, "line").sortBy("line")
+        writer = entries.repartition(buckets, "line").write.bucketBy(buckets, "line").sortBy("line")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.saveAsTable(table, format="parquet", path=folder)
         self._spark.sql(f"DROP TABLE {table}")
