@@ -97,12 +97,12 @@ def test_codes_shift_only_when_training_has_negative_ones(spark):
 
 def test_trees_split_categories_by_membership(spark, tmp_path):
     rows = from_rows(
-        spark, [(n, int(n % 4 in (0, 2)), [float(n % 4)]) for n in range(80)], LABELLED
+        spark, [(n, int(n % 4 in (0, 2)), [n % 4 + 500.0]) for n in range(80)], LABELLED
     )
-    scorer = forest_classifier(trees=1, depth=1).fit(rows, "id", {0: 4})
+    scorer = forest_classifier(trees=1, depth=1).fit(rows, "id", {0: 504})
     root = tree_nodes(spark, scorer, ["code"]).where("depth = 0").first()
     assert (root.feature, root.threshold) == ("code", None)
-    assert root.left_categories in ([0.0, 2.0], [1.0, 3.0])
+    assert root.left_categories in ([500.0, 502.0], [501.0, 503.0])
 
     scorer.save(str(tmp_path / "model"))
     scored = Scorer.load(str(tmp_path / "model")).score(rows)
@@ -111,6 +111,12 @@ def test_trees_split_categories_by_membership(spark, tmp_path):
     )
 
 
+def test_more_categories_than_trees_can_hold_are_refused(spark):
+    rows = spark.range(10_001).selectExpr("id", "1 AS label", "array(double(id)) AS features")
+    with pytest.raises(ValueError, match="Feature 0 has over"):
+        forest_classifier().fit(rows, "id", {0: 10_001})
+
+
 def test_a_model_does_not_depend_on_the_layout_of_its_input(spark):
     random = np.random.default_rng(8)
     points = [

@@ -3,8 +3,7 @@
 Rows have a ``label`` and an array of doubles, ``features``.
 """
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, Self
 
@@ -19,29 +18,35 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.frames import from_rows
 from tillsight.functions.vectors import double_array
 from tillsight.plans.lineage import materialize
-from tillsight.plans.parallelism import task_count
+from tillsight.plans.parallelism import fixed_task_count
 
 MODEL_SEED = 12345
 MIN_BINS = 32
 
-# Tree learners keep statistics for every category at every node.
+# Tree learners keep statistics for every category and every bin at every node.
 MAX_CATEGORIES = 10_000
+MAX_BINS = 200_000
 
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-logger = logging.getLogger(__name__)
+_CATEGORY_SCHEMA = "feature int, values array<double>"
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A fitted model. ``model`` is None if there was nothing to train on; scores are then null."""
+    """A fitted model. ``model`` is None if there was nothing to train on; scores are then null.
+
+    ``categories`` lists the values that each categorical feature had in training. The model knows
+    a value by its place in that list, however large or fractional the value is.
+    """
 
     model: PredictionModel | None
+    categories: Mapping[int, Sequence[float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``score`` and the 0/1 ``prediction``.
@@ -54,7 +59,7 @@ class Scorer:
         if self.model is None:
             scored = rows.withColumn("prediction", F.lit(None).cast("double"))
         else:
-            scored = self.model.transform(rows.withColumn("features", array_to_vector("features")))
+            scored = self.model.transform(rows.withColumn("features", _vector(self.categories)))
         if isinstance(self.model, ProbabilisticClassificationModel):
             score = vector_to_array("probability")[1]
         elif isinstance(self.model, ClassificationModel):
@@ -66,11 +71,14 @@ class Scorer:
     def save(self, path: str) -> None:
         """Store the model in place of an earlier one."""
         PipelineModel([self.model] if self.model else []).write().overwrite().save(path)
+        categories = from_rows(SparkSession.active(), self.categories.items(), _CATEGORY_SCHEMA)
+        categories.coalesce(1).write.parquet(f"{path}/categories")
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Read a model that :meth:`save` stored."""
-        return cls(next(iter(PipelineModel.load(path).stages), None))
+        stored = SparkSession.active().read.schema(_CATEGORY_SCHEMA).parquet(f"{path}/categories")
+        return cls(next(iter(PipelineModel.load(path).stages), None), dict(stored.collect()))
 
 
 @dataclass(frozen=True)
@@ -82,19 +90,23 @@ class Learner:
     uses_categories: bool = False
 
     def fit(self, rows: DataFrame, row_id: str, arities: Mapping[int, int] | None = None) -> Scorer:
-        """Train on all ``rows``. ``arities`` gives the number of codes of categorical features."""
+        """Train on all ``rows``. ``arities`` gives the code range of each categorical feature.
+
+        Such a feature is unordered whatever its range. More distinct values than
+        ``MAX_CATEGORIES``, or a need for more than ``MAX_BINS`` bins, raises an error.
+        """
         row_count, feature_count = rows.agg(F.count("*"), F.max(F.size("features"))).first()
         if not row_count:
             return Scorer(None)
         settings = dict(self.settings)
-        arities = _splittable(arities or {}, row_count) if self.uses_categories else {}
+        arities = (arities or {}) if self.uses_categories else {}
+        categories = _observed_values(rows, list(arities))
         if self.uses_categories:
-            settings["maxBins"] = required_bins(arities)
+            settings["maxBins"] = _bins(arities, categories, row_count)
         label_metadata = _BINARY_LABEL if issubclass(self.algorithm, Classifier) else {}
 
         # A forest grows all its trees in each pass, so less data keeps one of its tasks busy.
-        tasks = task_count(
-            rows.sparkSession,
+        tasks = fixed_task_count(
             row_count * feature_count,
             min_per_task=2_000_000 // settings.get("numTrees", 1),
             max_per_task=20_000_000,
@@ -105,10 +117,10 @@ class Learner:
             .sortWithinPartitions(row_id)
             .select(
                 F.col("label").cast("double").alias("label", metadata=label_metadata),
-                _training_vector(feature_count, arities),
+                _vector(categories).alias("features", metadata=_kinds(feature_count, categories)),
             )
         )
-        return Scorer(self.algorithm(**settings).fit(training))
+        return Scorer(self.algorithm(**settings).fit(training), categories)
 
 
 def forest_classifier(trees: int = 30, depth: int = 5, seed: int = MODEL_SEED) -> Learner:
@@ -168,30 +180,47 @@ def required_bins(arities: Mapping[int, int]) -> int:
     return max([MIN_BINS, *arities.values()])
 
 
-def _splittable(arities: Mapping[int, int], row_count: int) -> dict[int, int]:
-    """Leave out features with more codes than trees can split by; they stay ordered numbers."""
-    limit = min(row_count, MAX_CATEGORIES)
-    if too_wide := [feature for feature, arity in arities.items() if arity > limit]:
-        logger.warning("Features %s span over %d codes and count as numbers", too_wide, limit)
-    return {feature: arity for feature, arity in arities.items() if arity <= limit}
+def _observed_values(rows: DataFrame, features: list[int]) -> dict[int, list[float]]:
+    """The distinct values of some features, in ascending order."""
+    if not features:
+        return {}
+    cells = rows.select("features", F.explode(F.lit(features)).alias("feature"))
+    distinct = cells.select("feature", F.get("features", "feature")).distinct()
+    values: dict[int, list[float]] = {feature: [] for feature in features}
+    for feature, value in sorted(distinct.limit(len(features) * MAX_CATEGORIES + 1).collect()):
+        values[feature].append(value)
+        if len(values[feature]) > MAX_CATEGORIES:
+            raise ValueError(f"Feature {feature} has over {MAX_CATEGORIES} distinct categories")
+    return values
+
+
+def _bins(arities: Mapping[int, int], categories: Mapping[int, list[float]], row_count: int) -> int:
+    """The bins that the code ranges call for; Spark never uses more than there are rows."""
+    bins = max([MIN_BINS, min(required_bins(arities), row_count), *map(len, categories.values())])
+    if bins > MAX_BINS:
+        widest = max(arities, key=arities.get)
+        raise ValueError(f"The codes of feature {widest} span more than {MAX_BINS} bins")
+    return bins
+
+
+def _vector(categories: Mapping[int, Sequence[float]]) -> Column:
+    """The one encoding of training and scoring: a category becomes its place, or -1 if unseen."""
+    if not categories:
+        return array_to_vector("features")
 
+    def encoded(value: Column, known: Column) -> Column:
+        place = F.array_position(known, value) - 1
+        return F.when(F.size(known) > 0, place.cast("double")).otherwise(value)
 
-def _training_vector(feature_count: int, arities: Mapping[int, int]) -> Column:
-    """The features as a vector whose metadata marks the categorical ones as unordered."""
-    if not arities:
-        return array_to_vector("features").alias("features")
+    lists = (double_array(categories.get(feature, ())) for feature in range(max(categories) + 1))
+    return array_to_vector(F.zip_with("features", F.array(*lists), encoded))
 
-    def known(value: Column, arity: Column) -> Column:
-        # A bare number in a categorical feature may be no code at all; it then counts as missing.
-        is_code = (value >= 0) & (value < arity) & (value == F.rint(value))
-        return F.when((arity == 0) | is_code, value).otherwise(0.0)
 
-    limits = double_array(arities.get(feature, 0) for feature in range(feature_count))
+def _kinds(feature_count: int, categories: Mapping[int, Sequence[float]]) -> dict:
+    """The column metadata that marks the categorical features as unordered."""
     attributes = {
-        "nominal": [{"idx": feature, "num_vals": arity} for feature, arity in arities.items()],
-        "numeric": [{"idx": feature} for feature in range(feature_count) if feature not in arities],
+        "nominal": [{"idx": index, "num_vals": len(known)} for index, known in categories.items()],
+        "numeric": [{"idx": index} for index in range(feature_count) if index not in categories],
     }
     present = {kind: entries for kind, entries in attributes.items() if entries}
-    metadata = {"ml_attr": {"num_attrs": feature_count, "attrs": present}}
-    vector = array_to_vector(F.zip_with("features", limits, known))
-    return vector.alias("features", metadata=metadata)
+    return {"ml_attr": {"num_attrs": feature_count, "attrs": present}}

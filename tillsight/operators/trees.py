@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.frames import from_rows
+from tillsight.functions.vectors import double_array
 from tillsight.operators.supervised import Scorer
 from tillsight.plans.lineage import scratch_folder
 
@@ -48,13 +49,17 @@ def tree_nodes(spark: SparkSession, scorer: Scorer, feature_names: Sequence[str]
     is_inner = F.col("leftChild") >= 0
     by_category = F.col("split.numCategories") >= 0
     left_side = F.col("split.leftCategoriesOrThreshold")
+    known = F.array(*(double_array(scorer.categories.get(n, ())) for n in range(len(feature_names))))
+    left_values = F.transform(
+        F.sort_array(left_side), lambda place: known[F.col("split.featureIndex")][place.cast("int")]
+    )
     return nodes.select(
         "tree_no",
         F.col("id").alias("node_id"),
         "depth",
         F.get(F.lit(list(feature_names)), "split.featureIndex").alias("feature"),
         F.when(is_inner & ~by_category, left_side[0]).alias("threshold"),
-        F.when(is_inner & by_category, left_side).alias("left_categories"),
+        F.when(is_inner & by_category, left_values).alias("left_categories"),
         F.when(is_inner, F.col("leftChild")).alias("left_id"),
         F.when(is_inner, F.col("rightChild")).alias("right_id"),
         F.when(~is_inner, F.col("prediction")).alias("prediction"),

@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_SMALL_FIT_TASKS = 8
+
 
 def task_count(spark: SparkSession, size: int, *, min_per_task: int, max_per_task: int) -> int:
     """How many tasks should share ``size`` units of work.
@@ -18,6 +20,16 @@ def task_count(spark: SparkSession, size: int, *, min_per_task: int, max_per_tas
     return max(1, worthwhile, math.ceil(size / max_per_task))
 
 
+def fixed_task_count(size: int, *, min_per_task: int, max_per_task: int) -> int:
+    """Like :func:`task_count`, but the same on every cluster.
+
+    Spark's learners draw their random numbers per partition, so a seed means the same only if the
+    layout follows from the data alone.
+    """
+    worthwhile = min(_SMALL_FIT_TASKS, math.ceil(size / min_per_task))
+    return max(1, worthwhile, math.ceil(size / max_per_task))
+
+
 def partition_count(rows: DataFrame) -> int:
     """The number of partitions of a scan or of a materialized result; this runs no job."""
     return rows.rdd.getNumPartitions()
