@@ -1,5 +1,6 @@
 """Checking, profiling and encoding the wide files of loan applicants."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,9 +16,9 @@ from tillsight.operators.wide_lines import (
     FEATURE_COUNT,
     SCORING,
     TRAINING,
-    malformed_lines,
-    parse_lines,
-    with_verdicts,
+    cut_lines,
+    rejected_lines,
+    usable_lines,
 )
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
@@ -37,7 +38,7 @@ __all__ = [
 
 @dataclass(frozen=True)
 class LoanLines:
-    """Raw training and scoring lines, and the number of features that each should have."""
+    """Training and scoring lines, parsed once, and the number of features that each should have."""
 
     lines: DataFrame
     feature_count: int
@@ -50,15 +51,22 @@ class LoanLines:
         training_file: str | None = None,
         scoring_file: str | None = None,
         feature_count: int = FEATURE_COUNT,
+        sources: Sequence[str] = (TRAINING, SCORING),
     ) -> Self:
-        """Read the given text files or, without any, the table ``loan_lines``."""
+        """Read the given text files or, without any, the ``sources`` in ``loan_lines``."""
         if training_file or scoring_file:
-            files = {TRAINING: training_file, SCORING: scoring_file}
-            lines = materialize(read_named_files(spark, files))
+            lines = read_named_files(spark, {TRAINING: training_file, SCORING: scoring_file})
         else:
             table = read_table(spark, data_dir, "loan_lines")
-            lines = table.where(F.col("source_file").isin(TRAINING, SCORING))
-        return cls(spread(lines), feature_count)
+            lines = spread(table.where(F.col("source_file").isin(*sources)))
+        return cls(materialize(cut_lines(lines, feature_count)), feature_count)
+
+    @classmethod
+    def training(
+        cls, spark: SparkSession, data_dir: str | None, file: str | None, feature_count: int
+    ) -> Self:
+        """Read the training lines alone."""
+        return cls.read(spark, data_dir, file, None, feature_count, [TRAINING])
 
     def only(self, source_file: str) -> Self:
         """The lines of the training or of the scoring file."""
@@ -66,7 +74,11 @@ class LoanLines:
 
     def parsed(self) -> DataFrame:
         """The well-formed lines, cut into ``cells``."""
-        return parse_lines(self.lines, self.feature_count)
+        return usable_lines(self.lines)
+
+    def malformed(self) -> DataFrame:
+        """The other lines, with the reason for each."""
+        return rejected_lines(self.lines, self.feature_count)
 
     def profile(self) -> CategoryProfile:
         """The categories of the well-formed training lines."""
@@ -74,8 +86,7 @@ class LoanLines:
 
     def set_aside_malformed(self, run: JobRun, *, strict: bool = False) -> None:
         """Store and count the lines that cannot be used, with the reason for each."""
-        rejected = malformed_lines(self.lines, self.feature_count)
-        set_aside(run, "malformed_lines", rejected, strict=strict)
+        set_aside(run, "malformed_lines", self.malformed(), strict=strict)
 
     def list_unseen(
         self, run: JobRun, profile: CategoryProfile, *, strict: bool = False
@@ -103,7 +114,8 @@ def loan_line_validation(
     loans = LoanLines.read(spark, data_dir, training_file, scoring_file, feature_count)
     with JobRun(spark, "loan_line_validation", output) as run:
         loans.set_aside_malformed(run, strict=strict)
-    return with_verdicts(loans.lines, feature_count).drop("raw_line")
+    accepted = loans.parsed().select("line_id", "source_file", F.lit("ok").alias("verdict"))
+    return accepted.unionByName(loans.malformed().drop("raw_line"), allowMissingColumns=True)
 
 
 def loan_category_profile(
@@ -114,7 +126,7 @@ def loan_category_profile(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Find the categorical features, their code ranges and the bins that a tree model needs."""
-    profile = LoanLines.read(spark, data_dir, training_file, None, feature_count).profile()
+    profile = LoanLines.training(spark, data_dir, training_file, feature_count).profile()
     bins = F.lit(required_bins(profile.arities)).cast("bigint")
     return profile.as_table(spark).withColumn("required_bins", bins)
 
@@ -159,7 +171,7 @@ def loan_feature_ranking(
     feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Measure how often each feature is missing and how well it alone predicts the label."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count).only(TRAINING)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     values = (
         loans.profile()
         .encode(loans.parsed())

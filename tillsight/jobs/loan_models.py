@@ -47,7 +47,7 @@ def loan_forest_classifier_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train a forest classifier and measure its probabilities and classes on held-out lines."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.forest_classifier(trees, depth)
     with JobRun(spark, "loan_forest_classifier_holdout", output) as run:
         return _holdout(run, loans, learner)
@@ -64,7 +64,7 @@ def loan_forest_regressor_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train a regression forest and measure how well it ranks held-out lines."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.forest_regressor(trees, depth)
     with JobRun(spark, "loan_forest_regressor_holdout", output) as run:
         return _holdout(run, loans, learner).drop("prediction")
@@ -81,7 +81,7 @@ def loan_boosted_regressor_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train boosted regression trees and measure how well they rank held-out lines."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.boosted_regressor(trees, depth)
     with JobRun(spark, "loan_boosted_regressor_holdout", output) as run:
         return _holdout(run, loans, learner).drop("prediction")
@@ -99,7 +99,7 @@ def loan_short_boosting_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train a quick boosted scorer that takes codes as numbers, and rank held-out lines with it."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.boosted_regressor(trees, depth, bins)
     with JobRun(spark, "loan_short_boosting_holdout", output) as run:
         return _holdout(run, loans, learner).drop("prediction")
@@ -116,7 +116,7 @@ def loan_boosted_classifier_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train a small boosted classifier and measure how well it ranks held-out lines."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.boosted_classifier(trees, depth)
     with JobRun(spark, "loan_boosted_classifier_holdout", output) as run:
         return _holdout(run, loans, learner).drop("prediction")
@@ -132,7 +132,7 @@ def loan_svm_holdout(
     output: str | None = None,
 ) -> DataFrame:
     """Train a linear support vector machine and measure how its margins rank held-out lines."""
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     learner = supervised.linear_svm(iterations)
     with JobRun(spark, "loan_svm_holdout", output) as run:
         return _holdout(run, loans, learner).drop("prediction")
@@ -152,7 +152,7 @@ def loan_model_comparison(
         "boosting": supervised.boosted_regressor(),
         "svm": supervised.linear_svm(),
     }
-    loans = LoanLines.read(spark, data_dir, training_file, None, feature_count)
+    loans = LoanLines.training(spark, data_dir, training_file, feature_count)
     with JobRun(spark, "loan_model_comparison", output) as run:
         rows, arities = _split(run, loans)
 
@@ -222,9 +222,8 @@ def loan_forest_classes(
         return _score_all(run, loans, learner, "prediction")
 
 
-def _split(run: JobRun, loans: LoanLines) -> tuple[DataFrame, Mapping[int, int]]:
+def _split(run: JobRun, training: LoanLines) -> tuple[DataFrame, Mapping[int, int]]:
     """The encoded training lines, marked as ``held_out`` or not, and their category arities."""
-    training = loans.only(TRAINING)
     training.set_aside_malformed(run)
     profile = training.profile()
     held_out = is_held_out("line_id").alias("held_out")

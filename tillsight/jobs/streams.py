@@ -17,13 +17,7 @@ from tillsight.operators import orders
 from tillsight.operators.categories import RANGE_SCHEMA, CategoryProfile
 from tillsight.operators.supervised import Scorer, forest_regressor
 from tillsight.operators.term_weights import idf, term_statistics
-from tillsight.operators.wide_lines import (
-    FEATURE_COUNT,
-    SCORING,
-    TRAINING,
-    malformed_lines,
-    parse_lines,
-)
+from tillsight.operators.wide_lines import FEATURE_COUNT, SCORING, cut_lines
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
 from tillsight.sources import files
@@ -54,14 +48,14 @@ def stream_daily_order_counts(
 ) -> DataFrame:
     """Keep the daily order report up to date, however late records arrive.
 
-    The state is one count per row of the report, and each batch writes only the changed counts.
+    The state, one count per row of the report, is kept on disk. A batch writes only what changed.
     """
     report = orders.DailyReport(statuses, first_day, last_day)
     with JobRun(spark, "stream_daily_order_counts", output) as run:
         path = run.path("daily_order_counts")
         counts = MergedTable(spark, path, orders.REPORT_SCHEMA, newest_by(orders.REPORT_KEYS))
         changed = report.counts(stream_table(run, data_dir, "trade_orders"))
-        catch_up(run, changed, counts.upsert, "update")
+        catch_up(run, changed, counts.upsert, "update", STATE_ON_DISK)
     return counts.read()
 
 
@@ -144,9 +138,10 @@ def stream_loan_scores(
         )
 
         def score(lines: DataFrame, batch: int) -> None:
-            scored = scorer.score(profile.encode(parse_lines(lines, feature_count)))
+            loans = LoanLines(materialize(cut_lines(lines, feature_count)), feature_count)
+            scored = scorer.score(profile.encode(loans.parsed()))
             scores.upsert(scored.select("line_id", "uid", "score"), batch)
-            malformed.upsert(malformed_lines(lines, feature_count), batch)
+            malformed.upsert(loans.malformed(), batch)
 
         lines = stream_table(run, data_dir, "loan_lines")
         catch_up(run, lines.where(F.col("source_file") == SCORING), score)
@@ -160,8 +155,8 @@ def _stored_loan_model(
     """Load the job's model, training it first if need be. The profile is written last."""
     spark = run.spark
     if not files.is_complete(spark, run.path("profile")):
-        training = LoanLines.read(spark, data_dir, feature_count=feature_count).only(TRAINING)
-        set_aside(run, "malformed_training_lines", malformed_lines(training.lines, feature_count))
+        training = LoanLines.training(spark, data_dir, None, feature_count)
+        set_aside(run, "malformed_training_lines", training.malformed())
         profile = training.profile()
         rows = materialize(profile.encode(training.parsed()).select("line_id", "label", "features"))
         forest_regressor().fit(rows, "line_id", profile.arities).save(run.path("model"))

@@ -27,21 +27,31 @@ def is_well_formed(feature_count: int = FEATURE_COUNT) -> Column:
     return F.coalesce(by_file, F.lit(False))
 
 
-def parse_lines(lines: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
-    """The well-formed lines, with ``uid``, ``label`` and the text ``cells`` of their features."""
+def cut_lines(lines: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
+    """Check and cut every line in one pass, for :func:`usable_lines` and :func:`rejected_lines`.
+
+    A well-formed line gets ``uid``, ``label`` and the text ``cells`` of its features. Only the
+    others keep their ``raw_line``.
+    """
     first = F.get("_fields", 0)
-    return (
-        lines.where(is_well_formed(feature_count))
-        .withColumn("_fields", split_fields(F.col("raw_line"), ","))
-        .withColumns(
-            {
-                "uid": F.when(~_is_training(), first.try_cast("bigint")),
-                "label": F.when(_is_training(), first.try_cast("int")),
-                "cells": F.slice("_fields", -feature_count, feature_count),
-            }
-        )
-        .drop("raw_line", "_fields")
-    )
+    fields = F.when(is_well_formed(feature_count), split_fields(F.col("raw_line"), ","))
+    columns = {
+        "raw_line": F.when(F.isnull("_fields"), F.col("raw_line")),
+        "uid": F.when(~_is_training(), first.try_cast("bigint")),
+        "label": F.when(_is_training(), first.try_cast("int")),
+        "cells": F.slice("_fields", -feature_count, feature_count),
+    }
+    return lines.withColumn("_fields", fields).withColumns(columns).drop("_fields")
+
+
+def usable_lines(cut: DataFrame) -> DataFrame:
+    """The well-formed ones of some cut lines."""
+    return cut.where(F.isnotnull("cells")).drop("raw_line")
+
+
+def rejected_lines(cut: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
+    """The cut lines that cannot be used, unchanged, with their verdicts."""
+    return with_verdicts(cut.where(F.isnull("cells")).drop("uid", "label", "cells"), feature_count)
 
 
 def with_verdicts(lines: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
@@ -74,10 +84,5 @@ def with_verdicts(lines: DataFrame, feature_count: int = FEATURE_COUNT) -> DataF
     )
 
 
-def malformed_lines(lines: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
-    """The lines that cannot be used, unchanged, with their verdicts."""
-    return with_verdicts(lines.where(~is_well_formed(feature_count)), feature_count)
-
-
 def _is_training() -> Column:
     return F.col("source_file") == TRAINING
