@@ -8,7 +8,6 @@ from tillsight.frames import from_rows
 from tillsight.operators import factorization
 from tillsight.operators.categories import CategoryProfile
 from tillsight.operators.factorization import Factors, RatingMatrix, score_maps
-from tillsight.operators.split_als import split_als
 from tillsight.operators.supervised import Scorer, forest_classifier, linear_svm, required_bins
 from tillsight.operators.trees import tree_nodes
 
@@ -60,11 +59,13 @@ def least_squares(ratings, other_side: dict, regularization: float) -> dict:
     return solved
 
 
-def test_splitting_hot_ids_over_blocks_gives_the_textbook_iteration(spark):
+def test_splitting_hot_ids_over_blocks_gives_the_textbook_iteration(spark, monkeypatch):
     rows = skewed_ratings()
-    ratings = from_rows(spark, rows, RATINGS)
-    before, _ = split_als(ratings, 8, 0.01, iterations=1, seed=0, blocks=1)
-    members, items = split_als(ratings, 8, 0.01, iterations=2, seed=0, blocks=6)
+    matrix = RatingMatrix(from_rows(spark, rows, RATINGS))
+    before = matrix.factorize(8, 0.01, iterations=1).members
+    monkeypatch.setattr(factorization, "MAX_BLOCK_WORK", 1000)
+    after = matrix.factorize(8, 0.01, iterations=2)
+    members, items = after.members, after.items
 
     by_item = [(item, member, rating) for member, item, rating in rows]
     expected_items = least_squares(by_item, dict(before.collect()), 0.01)
@@ -75,9 +76,18 @@ def test_splitting_hot_ids_over_blocks_gives_the_textbook_iteration(spark):
         np.testing.assert_allclose(vectors, [expected[key] for key in ids], rtol=1e-6, atol=1e-6)
 
 
-def test_an_id_too_large_for_a_task_never_reaches_sparks_solver(spark, monkeypatch):
-    monkeypatch.setattr(factorization, "MAX_BLOCK_WORK", 5000)
-    monkeypatch.delattr(factorization, "ALS")
+def test_split_and_whole_ids_give_the_same_factors_and_lists(spark, monkeypatch):
+    matrix = RatingMatrix(from_rows(spark, skewed_ratings(), RATINGS))
+    whole = matrix.factorize()
+    monkeypatch.setattr(factorization, "MAX_BLOCK_WORK", 1500)
+    split = matrix.factorize()
+    first, second = (sorted(factors.as_table().collect()) for factors in (whole, split))
+    assert [row[:2] for row in first] == [row[:2] for row in second]
+    np.testing.assert_allclose([r.factors for r in first], [r.factors for r in second], atol=1e-7)
+    assert_rows(whole.recommend().drop("score"), split.recommend().drop("score").collect())
+
+
+def test_a_pair_rated_thousands_of_times_is_one_pair_to_the_solver(spark):
     ratings = from_rows(spark, [(2**62, 1, 50.0)] * 4000 + [(2, 2, 10.0)], RATINGS)
     predicted = RatingMatrix(ratings).factorize(iterations=2).predict(ratings.distinct())
     predictions = sorted(row.prediction for row in predicted.collect())

@@ -23,13 +23,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes + _HASH_TABLE_BYTES_PER_ROW)).first()[0] or 0) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_of: DataFrame | None = None,
+) -> DataFrame:
     """Join many rows, however skewed, to a table that has only a few rows per key.
 
     The table is computed once and measured. If it is small, it is broadcast. Otherwise both sides
     are shuffled, and each hot key is salted: its rows are dealt over several tasks, each of which
-    gets a copy of its table entries. Finding those keys reads ``rows`` an extra time, so pass a
-    scan or a materialized result. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    gets a copy of its table entries. Finding those keys reads ``rows`` an extra time, unless
+    ``keys_of`` is a cheaper table with the same keys, such as the scan that ``rows`` comes from.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
     table = materialize(table)
@@ -37,7 +45,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(F.broadcast(table), keys, how)
 
     salt_name, count_name = (spare_name(name, rows, table) for name in ("salt", "salts"))
-    hot_keys = F.broadcast(_hot_keys(rows, keys, count_name))
+    hot_keys = F.broadcast(_hot_keys(rows if keys_of is None else keys_of, keys, count_name))
     salts = F.coalesce(count_name, F.lit(1))
     # Unlike a hash of the row, the partition number also separates rows that are exact copies.
     partition = F.spark_partition_id()
