@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tillsight.frames import spare_name
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize_compact
 
 BROADCAST_LIMIT_SETTING = "spark.tillsight.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -40,7 +40,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    table = materialize(table)
+    table = materialize_compact(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
@@ -68,10 +68,10 @@ def _hot_keys(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """
     quarters = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(keys).sample(_KEY_SAMPLE, seed=0)
-    counts = materialize(sample.groupBy(keys).agg(F.count("*").alias(name)))
+    counts = materialize_compact(sample.groupBy(keys).agg(F.count("*").alias(name)))
     share = F.col(name) / counts.agg(F.sum(name)).scalar()
     salted = counts.select(*keys, F.ceil(share * quarters).cast("int").alias(name))
-    return materialize(salted.where(F.col(name) > 1))
+    return materialize_compact(salted.where(F.col(name) > 1))
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

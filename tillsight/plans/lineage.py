@@ -4,6 +4,7 @@ Everything goes below the folder named by ``spark.checkpoint.dir``, which a clus
 shared storage. Only a local session may fall back to a temporary folder.
 """
 
+import math
 import tempfile
 import uuid
 from weakref import WeakSet
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_COMPACT_TASK_BYTES = 2**23
+
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -46,6 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but a task reads several stored partitions if they are small.
+
+    A checkpoint keeps every partition of its shuffles and unions, however few rows are left, and
+    each later step would pay a task for each. Not for rows whose layout matters.
+    """
+    if rows in _materialized:
+        return rows
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    partitions = stored._jdf.queryExecution().analyzed().rdd()
+    rows, tasks = _without_runaway_estimate(stored), spark.sparkContext.defaultParallelism
+    if partitions.getNumPartitions() > tasks:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(partitions.getCheckpointFile().get())
+        summary = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(folder)
+        rows = rows.coalesce(max(tasks, math.ceil(summary.getLength() / _COMPACT_TASK_BYTES)))
+    _materialized.add(rows)
+    return rows
+
+
 def _without_runaway_estimate(stored: DataFrame) -> DataFrame:
     """Forget a size estimate that has lost all meaning.
 
