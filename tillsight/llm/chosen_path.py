@@ -30,7 +30,7 @@ from tillsight.llm.shingles import (
     sketch,
 )
 from tillsight.plans.joins import lookup
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize_compact
 
 _LEVELS_PER_SHUFFLE = 4
 _MAX_DEPTH = 12
@@ -67,10 +67,10 @@ def near_duplicates(
         return sketch(texts, width, seed)
 
     rank = F.struct(F.isnull("doc_id").alias("nameless"), document_key().alias("key"))
-    sketched = materialize(
+    sketched = materialize_compact(
         docs.select(rank.alias("rank"), sketches(utf8("text")).alias("set")).select("rank", "set.*")
     )
-    sets = materialize(
+    sets = materialize_compact(
         sketched.where(F.col("n_shingles") > 0)
         .groupBy("digest", "signature")
         .agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
@@ -143,13 +143,13 @@ def _leaves(
     for _ in range(_MAX_DEPTH // _LEVELS_PER_SHUFFLE):
         for _ in range(_LEVELS_PER_SHUFFLE):
             frontier = _branch(frontier, threshold)
-        sizes = materialize(frontier.groupBy("node").count().where(F.col("count") > 1))
+        sizes = materialize_compact(frontier.groupBy("node").count().where(F.col("count") > 1))
         crowded = sizes.where(F.col("count") > leaf_size)
         few = sizes.where(F.col("count") <= leaf_size).select("node")
         small.append(lookup(frontier.select("node", "key"), few, ["node"]))
         if crowded.isEmpty():
             break
-        frontier = materialize(lookup(frontier, crowded.select("node"), ["node"]))
+        frontier = materialize_compact(lookup(frontier, crowded.select("node"), ["node"]))
         judged = lookup(frontier, _uniformity(frontier, least_agreement), ["node"])
         large.append(judged.where("uniform").drop("uniform"))
         frontier = judged.where(~F.col("uniform")).drop("uniform")

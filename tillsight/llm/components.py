@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.plans.joins import lookup
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize_compact
 
 LINKS_PER_TASK = 1_000_000
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def leaders(nodes: DataFrame, links: DataFrame, first: str) -> DataFrame:
     """The linked ones of ``nodes``, each with the least ``first`` of its component as ``leader``."""
-    members = materialize(lookup(nodes, connected_components(links), ["key"]))
+    members = materialize_compact(lookup(nodes, connected_components(links), ["key"]))
     least = members.groupBy("component").agg(F.min(first).alias("leader"))
     return lookup(members, least, ["component"]).drop("component")
 
@@ -45,7 +45,7 @@ def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def _contract(links: DataFrame, links_per_task: int, step: int) -> DataFrame:
-    links = materialize(links.where(F.col("key") != F.col("other")).distinct())
+    links = materialize_compact(links.where(F.col("key") != F.col("other")).distinct())
     if links.count() <= links_per_task:
         return links.repartition(1).mapInArrow(_finish, "key long, component long")
 
@@ -53,7 +53,7 @@ def _contract(links: DataFrame, links_per_task: int, step: int) -> DataFrame:
         return F.xxhash64(F.lit(step), node)
 
     better_end = F.when(priority("key") < priority("other"), F.col("key")).otherwise(F.col("other"))
-    targets = materialize(
+    targets = materialize_compact(
         links.select(F.explode(F.array("key", "other")).alias("node"), better_end.alias("target"))
         .groupBy("node")
         .agg(F.min_by("target", priority("target")).alias("target"))

@@ -33,7 +33,7 @@ from tillsight.llm.subspaces import (
     within_budget,
 )
 from tillsight.plans.joins import lookup
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize_compact
 
 GRID_SAMPLE = 4096
 
@@ -64,14 +64,14 @@ def link_embeddings(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     rows = vectors.select("vec_id", "embedding", _digest(F.col("embedding")).alias("digest"))
-    points = materialize(
+    points = materialize_compact(
         rows.dropna(subset="digest")
         .groupBy("digest", "embedding")
         .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
         .withColumns({"key": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
     join = _fit_join(points, threshold, block_width, cell_size, seed)
-    found = materialize(_compare_cells(points, join, _CROWDING * cell_size))
+    found = materialize_compact(_compare_cells(points, join, _CROWDING * cell_size))
 
     degrees = found.groupBy("key").agg(F.sum("partners").alias("partners"))
     led = leaders(points.select("key", "first"), found, "first").select("key", "leader")

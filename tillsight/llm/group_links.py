@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.sampling import part_number
 from tillsight.llm.components import merge_labels
 from tillsight.plans.joins import lookup
-from tillsight.plans.lineage import materialize
+from tillsight.plans.lineage import materialize_compact
 
 # From n payloads to an n by n matrix that is true for the pairs to be linked.
 type Comparison = Callable[[list[bytes]], np.ndarray]
@@ -37,9 +37,9 @@ def spanning_links(
     ``members`` has the longs ``group`` and ``key``, which are unique together, and a ``payload``.
     """
     load = F.greatest(F.lit(1 / block_rows), F.least(F.length("payload") / _BLOCK_BYTES, F.lit(1)))
-    members = materialize(members).withColumn("load", load)
+    members = materialize_compact(members).withColumn("load", load)
     pivots = (F.min_by("key", F.xxhash64("key", "group", F.lit(n))) for n in range(_PIVOTS))
-    large = materialize(
+    large = materialize_compact(
         members.groupBy("group")
         .agg(F.ceil(F.sum("load")).alias("blocks"), F.array(*pivots).alias("pivots"))
         .where(F.col("blocks") > 1)
@@ -50,9 +50,9 @@ def spanning_links(
     if large.isEmpty():
         return links.select("key", "other")
 
-    links = materialize(links)
+    links = materialize_compact(links)
     dealt = placed.where(F.col("blocks") > 1).join(_core(links), ["group", "key"], "left")
-    dealt = materialize(dealt.withColumn("visits", F.col("in_core").isNull()))
+    dealt = materialize_compact(dealt.withColumn("visits", F.col("in_core").isNull()))
     parties = dealt.where("visits").groupBy("group").agg(F.ceil(F.sum("load")).alias("parties"))
     return links.union(_visit(lookup(dealt, parties, ["group"]), compare)).select("key", "other")
 
