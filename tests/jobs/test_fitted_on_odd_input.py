@@ -17,7 +17,7 @@ ROW_COUNTS = {
     recommendations.recommend_one_member: (5, 0),
     topics.article_top_topics: (15, 0),
     topics.article_vectors: (7, 0),
-    topics.embedding_topics: (12, 0),
+    topics.embedding_topics: (15, 0),
     topics.similar_nouns: (6, 0),
     topics.topic_term_matrix: (36, 0),
     topics.topic_top_articles: (30, 0),
