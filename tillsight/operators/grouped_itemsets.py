@@ -4,6 +4,9 @@ This is the two-pass partition method of Savasere, Omiecinski and Navathe (1995)
 into chunks of bounded size. A set that is frequent in the group must be frequent in one of its
 chunks, so the first pass misses nothing, and the second counts its candidates exactly. Most
 groups are a single chunk and are finished after the first pass.
+
+Items that every holder of a set also holds multiply the sets without changing their count. A task
+only names those items, and Spark lists their combinations across many tasks.
 """
 
 import math
@@ -26,6 +29,8 @@ from tillsight.plans.parallelism import task_count
 
 CHUNK_BASKETS = 20_000
 
+_SETS_PER_ROW = 4096
+
 
 def frequent_itemsets_by_group(
     baskets: DataFrame,
@@ -58,9 +63,8 @@ def frequent_itemsets_by_group(
 
     # Mining costs far more than the shuffled bytes suggest, so Spark must not merge these tasks.
     shared_out = chunked.repartition(tasks, group, "chunk")
-    itemsets = materialize(
-        _mine_chunks(shared_out, group, support, min_count, max_size or math.inf)
-    )
+    families = _mine_chunks(shared_out, group, support, min_count, max_size or math.inf)
+    itemsets = materialize(_list_sets(families, group))
     if total and most_chunks > 1:
         is_split = F.col("chunks") > 1
         recounted = _recount(chunked.where(is_split), itemsets.where(is_split), group)
@@ -73,7 +77,7 @@ def frequent_itemsets_by_group(
 def _mine_chunks(
     chunked: DataFrame, group: str, support: Fraction, min_count: int, max_size: float
 ) -> DataFrame:
-    """First pass: the sets that reach a chunk's share of its group's threshold."""
+    """First pass: the sets that reach a chunk's share of its threshold, with ``implied`` items."""
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = pa.Table.from_batches(batches)
@@ -81,11 +85,29 @@ def _mine_chunks(
         needed = math.ceil(max(support * len(chunk), min_count if chunks == 1 else 1))
         counts = pc.value_counts(pc.list_flatten(chunk["items"]))
         common = counts.field("values").filter(pc.greater_equal(counts.field("counts"), needed))
-        found = _extend((), sorted(_bitmaps(chunk, common).items()), needed, max_size)
+        found = _extend((), (), sorted(_bitmaps(chunk, common).items()), needed, max_size)
         for some in batched(found, 10_000):
-            yield _as_batch(chunk, group, some)
+            counted = _as_batch(chunk, group, [(items, freq) for items, _, freq in some])
+            implied = pa.array([implied for _, implied, _ in some], pa.list_(pa.string()))
+            yield counted.append_column("implied", implied)
+
+    schema = f"{_counted_schema(chunked, group)}, implied array<string>"
+    return chunked.groupBy(group, "chunk").applyInArrow(mine, schema)
 
-    return chunked.groupBy(group, "chunk").applyInArrow(mine, _counted_schema(chunked, group))
+
+def _list_sets(families: DataFrame, group: str) -> DataFrame:
+    """Each row's ``items`` with every subset of its ``implied`` ones, numbered by bit masks."""
+    tasks = int(families.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.pow(F.lit(2), F.size("implied")).cast("long") - 1
+    masks = F.sequence("first", F.least(F.col("first") + (_SETS_PER_ROW - 1), last))
+    chosen = F.filter("implied", lambda _, place: F.getbit("mask", place) == 1)
+    return (
+        families.withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_SETS_PER_ROW))))
+        .repartition(tasks, group, "items", "first")
+        .withColumn("mask", F.explode(masks))
+        .withColumn("items", F.sort_array(F.concat("items", chosen)))
+        .drop("implied", "first", "mask")
+    )
 
 
 def _recount(chunked: DataFrame, found: DataFrame, group: str) -> DataFrame:
@@ -141,13 +163,24 @@ def _bitmaps(chunk: pa.Table, items: pa.Array) -> dict[str, int]:
 
 
 def _extend(
-    prefix: tuple[str, ...], extensions: list[tuple[str, int]], needed: int, max_size: float
-) -> Iterator[tuple[tuple[str, ...], int]]:
-    """Depth-first search over the items, with their bitmaps, that keep ``prefix`` frequent."""
+    prefix: tuple[str, ...],
+    implied: tuple[str, ...],
+    extensions: list[tuple[str, int]],
+    needed: int,
+    max_size: float,
+) -> Iterator[tuple[tuple[str, ...], tuple[str, ...], int]]:
+    """Depth-first search over the items, with their bitmaps, that keep ``prefix`` frequent.
+
+    Yields a set, the items that it implies, and its count. Under a size limit most combinations
+    would be too long, so no items are set aside as implied.
+    """
     for position, (item, holders) in enumerate(extensions, start=1):
-        itemset = (*prefix, item)
-        yield itemset, holders.bit_count()
-        if len(itemset) < max_size:
-            shared = ((other, holders & bits) for other, bits in extensions[position:])
-            frequent = [(other, bits) for other, bits in shared if bits.bit_count() >= needed]
-            yield from _extend(itemset, frequent, needed, max_size)
+        itemset, certain, frequent = (*prefix, item), implied, []
+        for other, bits in extensions[position:] if len(itemset) < max_size else ():
+            shared = holders & bits
+            if shared == holders and max_size == math.inf:
+                certain = (*certain, other)
+            elif shared.bit_count() >= needed:
+                frequent.append((other, shared))
+        yield itemset, certain, holders.bit_count()
+        yield from _extend(itemset, certain, frequent, needed, max_size)
