@@ -36,12 +36,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir(request: pytest.FixtureRequest) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
+    return _sample_folder(request.config.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -74,3 +74,9 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from merging small shuffles into one task, which would hide mistakes."""
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -52,6 +52,7 @@ SQL_OF_JOB = {
     baskets.basket_line_parsing: baskets_sql.PARSED_BASKET_LINES,
     baskets.first_merchant_baskets: baskets_sql.FIRST_MERCHANT_BASKETS,
     baskets.merchant_basket_extract: baskets_sql.BUSIEST_MERCHANT_BASKETS,
+    baskets.rcfile_basket_import: baskets_sql.BASKET_ITEM_CELLS,
     basket_rules.basket_association_rules: basket_rules_sql.ASSOCIATION_RULES,
     basket_rules.basket_frequent_itemsets: basket_rules_sql.FREQUENT_ITEMSETS,
     basket_rules.basket_rule_suggestions: basket_rules_sql.RULE_SUGGESTIONS,

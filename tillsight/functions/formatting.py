@@ -27,10 +27,15 @@ def bracketed(items: Column) -> Column:
 
 def escape_cell(text: Column) -> Column:
     """Backslash-escape tabs, line breaks, Ctrl-A and backslashes."""
-    escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    return escape_characters(F.replace(text, F.lit("\\"), F.lit("\\\\")), "".join(_ESCAPES))
+
+
+def escape_characters(text: Column, characters: str) -> Column:
+    """Spell out those of tab, LF, CR and Ctrl-A that are among ``characters``, and nothing else."""
     for character, escape in _ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    return escaped
+        if character in characters:
+            text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
 
 
 def unescape_cell(text: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.formatting import CTRL_A, bracketed
-from tillsight.jobs.baskets import ARCHIVE_SCHEMA, read_baskets
+from tillsight.jobs.baskets import ARCHIVE_SCHEMA, baskets_of_cells, read_baskets
 from tillsight.operators.baskets import with_item_sets
 from tillsight.operators.grouped_itemsets import frequent_itemsets_by_group
 from tillsight.operators.itemsets import (
@@ -19,7 +19,7 @@ from tillsight.operators.ranking import with_copy_numbers
 from tillsight.plans.lineage import materialize
 from tillsight.sources.delimited import read_delimited, write_delimited
 from tillsight.sources.outputs import JobRun
-from tillsight.sources.rcfile import read_rcfile
+from tillsight.sources.rcfile import read_rcfile_cells
 from tillsight.sources.tables import read_table
 
 __all__ = [
@@ -113,7 +113,7 @@ def merchant_association_rules(
     data_dir: str | None = None,
     *,
     archive_dir: str | None = None,
-    rcfile_items: int | None = None,
+    rcfile: bool = False,
     min_support: float = MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
     min_count: int = 1,
@@ -123,12 +123,12 @@ def merchant_association_rules(
     """Mine rules separately for every merchant and write them all as Ctrl-A separated ``rules``.
 
     ``archive_dir`` holds tab-separated files of merchant and item list at any depth, to read
-    instead of the table. With ``rcfile_items`` it holds RCFiles, whose rows have the merchant and
-    up to that many item cells.
+    instead of the table. With ``rcfile`` it holds RCFiles, whose rows have the merchant and any
+    number of item cells.
     """
     with JobRun(spark, "merchant_association_rules", output) as run:
         if archive_dir:
-            baskets = with_item_sets(_read_archive(spark, archive_dir, rcfile_items))
+            baskets = with_item_sets(_read_archive(spark, archive_dir, rcfile))
         else:
             baskets = _table_baskets(spark, data_dir)
         itemsets = frequent_itemsets_by_group(
@@ -141,7 +141,7 @@ def merchant_association_rules(
             bracketed(F.array("consequent")).alias("consequent"),
             "confidence",
         )
-        write_delimited(fields, run.path("rules"), CTRL_A)
+        write_delimited(fields, run.path("rules"), CTRL_A, escaped=False)
     return _as_text(rules, "antecedent")
 
 
@@ -164,13 +164,11 @@ def _table_baskets(spark: SparkSession, data_dir: str | None) -> DataFrame:
     return with_item_sets(read_table(spark, data_dir, "sold_baskets"))
 
 
-def _read_archive(spark: SparkSession, archive_dir: str, rcfile_items: int | None) -> DataFrame:
+def _read_archive(spark: SparkSession, archive_dir: str, rcfile: bool) -> DataFrame:
     """Archived baskets have no ids, so each gets one made of its content and its copy number."""
-    if rcfile_items:
-        items = [f"item_{number}" for number in range(rcfile_items)]
-        schema = ", ".join(["business_id bigint", *(f"{name} string" for name in items)])
-        baskets = read_rcfile(spark, archive_dir, schema).select(
-            "business_id", F.concat_ws(",", *items).alias("item_list")
+    if rcfile:
+        baskets = baskets_of_cells(read_rcfile_cells(spark, archive_dir)).select(
+            "business_id", F.array_join("items", ",").alias("item_list")
         )
     else:
         baskets = read_delimited(spark, archive_dir, ARCHIVE_SCHEMA)

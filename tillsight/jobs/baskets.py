@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import cast_or_fail
 from tillsight.operators.baskets import item_weights, parse_item_lists
 from tillsight.operators.ranking import first_groups
 from tillsight.plans.parallelism import spread
-from tillsight.sources.delimited import read_delimited, write_delimited, write_partitioned
+from tillsight.sources.delimited import (
+    mark_escaped,
+    read_delimited,
+    write_delimited,
+    write_partitioned,
+)
 from tillsight.sources.outputs import JobRun
+from tillsight.sources.rcfile import read_rcfile_cells, write_rcfile_cells
 from tillsight.sources.tables import read_table, register_table
 from tillsight.sources.text import read_lines
 
@@ -17,11 +24,15 @@ __all__ = [
     "basket_line_parsing",
     "first_merchant_baskets",
     "merchant_basket_extract",
+    "rcfile_basket_import",
 ]
 
 # The tab-separated fields of a merchant's basket in an archive.
 ARCHIVE_SCHEMA = "business_id bigint, item_list string"
 
+# Baskets with more pieces are stored apart, so that ordinary rows need little padding.
+_NARROW_PIECES = 8
+
 _BUSIEST_MERCHANT = """
     SELECT business_id FROM IDENTIFIER(:table) WHERE business_id IS NOT NULL
     GROUP BY business_id ORDER BY count(*) DESC, business_id LIMIT 1
@@ -85,6 +96,28 @@ def basket_folder_union(
     )
 
 
+def rcfile_basket_import(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    *,
+    archive_dir: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Read the RCFile baskets at any depth below a folder, whatever the widths of the files.
+
+    A row's first cell is its merchant, and each further non-empty cell is an item, verbatim.
+    Without ``archive_dir``, ``sold_baskets`` is archived in that form first.
+    """
+    with JobRun(spark, "rcfile_basket_import", output) as run:
+        if archive_dir is None:
+            archive_dir = run.path("archive")
+            _write_rcfile_archive(read_table(spark, data_dir, "sold_baskets"), archive_dir)
+        baskets = baskets_of_cells(read_rcfile_cells(spark, archive_dir, null_cell=""))
+        imported = run.write_table("baskets", baskets.withColumn("item_count", F.size("items")))
+        run.report(rows=imported.count())
+    return imported
+
+
 def basket_item_weights(
     spark: SparkSession,
     data_dir: str | None = None,
@@ -109,6 +142,22 @@ def read_baskets(spark: SparkSession, data_dir: str | None, baskets_file: str |
     return read_table(spark, data_dir, "sold_baskets").select("item_list")
 
 
+def baskets_of_cells(rows: DataFrame) -> DataFrame:
+    """``business_id`` from the first of each row's ``cells``, and the non-null rest as ``items``."""
+    return rows.select(
+        cast_or_fail(F.col("cells")[0], "bigint", "business_id").alias("business_id"),
+        F.array_compact(F.slice("cells", 2, F.size("cells"))).alias("items"),
+    )
+
+
+def _write_rcfile_archive(baskets: DataFrame, root: str) -> None:
+    cells = F.array_prepend(F.split("item_list", ","), F.col("business_id").cast("string"))
+    rows = baskets.dropna(subset=["business_id", "item_list"]).select(cells.alias("cells"))
+    narrow, widest = _NARROW_PIECES + 1, rows.agg(F.max(F.size("cells"))).first()[0] or 1
+    write_rcfile_cells(rows.where(F.size("cells") <= narrow), f"{root}/narrow", narrow)
+    write_rcfile_cells(rows.where(F.size("cells") > narrow), f"{root}/overflow/wide", widest)
+
+
 def _write_archive(baskets: DataFrame, root: str) -> None:
     is_latest = F.col("dt") == F.lit(baskets.agg(F.max("dt")).first()[0])
     fields = ["business_id", "item_list"]
@@ -116,3 +165,4 @@ def _write_archive(baskets: DataFrame, root: str) -> None:
     months = {"year": F.substring("dt", 1, 4), "month": F.substring("dt", 5, 2)}
     history = baskets.where(~is_latest).withColumns(months).select(*fields, *months)
     write_partitioned(history, f"{root}/history", list(months), keep_other_folders=False)
+    mark_escaped(baskets.sparkSession, root)

@@ -39,3 +39,10 @@ ITEM_WEIGHTS = f"""
     FROM (SELECT basket_id, unnest(item_ids) AS item_id FROM ({PARSED_BASKET_LINES}))
     GROUP BY item_id
 """
+
+BASKET_ITEM_CELLS = """
+    SELECT business_id,
+           list_filter(string_split(item_list, ','), lambda piece: piece <> '') AS items,
+           len(items)::INT AS item_count
+    FROM sold_baskets WHERE business_id IS NOT NULL AND item_list IS NOT NULL
+"""

@@ -7,6 +7,7 @@ of the top cluster qualify. See :mod:`tillsight.operators.thresholds`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.parsing import DECIMAL, matches
 from tillsight.functions.vectors import is_finite
 from tillsight.jobs.articles import read_segmenter
 from tillsight.jobs.baskets import read_baskets
@@ -18,15 +19,17 @@ from tillsight.operators.term_weights import distinct_term_weights, term_statist
 from tillsight.operators.thresholds import CLUSTERS, hot_rows, hot_thresholds
 from tillsight.plans.lineage import materialize
 from tillsight.plans.parallelism import spread
-from tillsight.sources.delimited import read_delimited, write_delimited
+from tillsight.sources.delimited import TAB, read_delimited, write_delimited
 from tillsight.sources.outputs import JobRun
 from tillsight.sources.tables import SCHEMAS, read_table
+from tillsight.sources.text import read_lines
 
 __all__ = [
     "hot_basket_item_terms",
     "hot_item_keywords",
     "hot_words",
     "paid_order_hot_items",
+    "sales_file_import",
     "shop_hot_items",
     "shop_hot_thresholds",
     "shop_top_items",
@@ -86,6 +89,22 @@ def paid_order_hot_items(
         return hot_rows(totals, "total_qty", "shop_id", clusters)
 
 
+def sales_file_import(spark: SparkSession, sales_file: str) -> DataFrame:
+    """Read another system's tab-separated lines of shop, name and quantity, marking broken ones.
+
+    ``sales_file`` is a file or a folder. A line is valid if its third field is a plain decimal;
+    further fields are ignored. Shop and name are taken verbatim. A broken line keeps only its text.
+    """
+    fields = F.split("line", TAB)
+    is_valid = F.coalesce(matches(F.get(fields, 2), DECIMAL), F.lit(False))
+    values = {"shop_id": fields[0], "item_name": fields[1], "qty": fields[2].cast("double")}
+    return read_lines(spark, sales_file).select(
+        F.col("line").alias("raw_line"),
+        is_valid.alias("is_valid"),
+        *(F.when(is_valid, value).alias(name) for name, value in values.items()),
+    )
+
+
 def hot_item_keywords(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 """Warehouse-style delimited text: no header, no quoting, ``\\N`` for null.
 
-Fields are separated by tabs or Ctrl-A. Text cells carry backslash escapes, so that every row
-stays on one line and nulls, empty strings and control characters all survive a round trip.
+Fields are separated by tabs or Ctrl-A, and text is read verbatim. The library's own data sets
+carry backslash escapes, so that any text survives a round trip, and say so by a file ``_ESCAPED``.
 Daily data lies in one ``dt=YYYYMMDD`` folder per day.
 """
 
@@ -13,35 +13,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.frames import from_rows
-from tillsight.functions.formatting import NULL_CELL, escape_cell, join_cells, unescape_cell
+from tillsight.functions.formatting import (
+    NULL_CELL,
+    escape_cell,
+    escape_characters,
+    join_cells,
+    unescape_cell,
+)
 from tillsight.functions.parsing import cast_or_fail
 from tillsight.sources import files
 from tillsight.sources.text import read_lines, write_lines
 
 TAB = "\t"
+ESCAPE_MARKER = "_ESCAPED"
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = TAB) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, separator: str = TAB, *, escaped: bool = False
+) -> DataFrame:
     """Read a file, or a folder at any depth, into typed columns.
 
-    Extra fields are ignored. A missing field or a malformed number fails the read.
+    Extra fields are ignored. A missing field or a malformed number fails the read. Backslashes are
+    ordinary text, unless ``escaped`` is given or the data set is marked as escaped.
     """
+    escaped = escaped or _is_marked(spark, path)
     struct = StructType.fromDDL(schema)
     cells = F.split("line", re.escape(separator))
     too_short = F.concat(F.lit(f"Expected {len(struct)} fields in line: "), "line")
     checked = F.when(F.size(cells) >= len(struct), cells).otherwise(F.raise_error(too_short))
-    return (
-        read_lines(spark, path)
-        .select(checked.alias("cells"))
-        .select(*(_typed(F.col("cells")[index], field) for index, field in enumerate(struct)))
-    )
+    typed = (_typed(F.col("cells")[index], field, escaped) for index, field in enumerate(struct))
+    return read_lines(spark, path).select(checked.alias("cells")).select(*typed)
 
 
 def write_delimited(
-    rows: DataFrame, path: str, separator: str = TAB, *, single_file: bool = False
+    rows: DataFrame,
+    path: str,
+    separator: str = TAB,
+    *,
+    single_file: bool = False,
+    escaped: bool = True,
 ) -> None:
-    """Write all columns, in place of an earlier version of the data set."""
-    write_lines(rows.select(_line(rows.schema.fields, separator)), path, single_file=single_file)
+    """Write all columns, in place of an earlier version of the data set.
+
+    Turn ``escaped`` off for readers that take text verbatim. Only line breaks and a separating
+    tab or Ctrl-A, which would break the record, are then spelled out.
+    """
+    lines = rows.select(_line(rows.schema.fields, separator, escaped))
+    write_lines(lines, path, single_file=single_file)
+    if escaped:
+        mark_escaped(rows.sparkSession, path)
+
+
+def mark_escaped(spark: SparkSession, folder: str) -> None:
+    """Tell readers of ``folder`` that all text below it carries backslash escapes."""
+    files.write_small_file(spark, f"{folder}/{ESCAPE_MARKER}", "")
 
 
 def write_partitioned(
@@ -58,7 +83,7 @@ def write_partitioned(
     """
     cells = [field for field in rows.schema if field.name not in folders]
     (
-        rows.select(_line(cells, separator), *folders)
+        rows.select(_line(cells, separator, escaped=True), *folders)
         # Rebalancing gives few files per folder, yet splits a huge folder over many tasks.
         .hint("rebalance", *folders)
         .write.mode("overwrite")
@@ -66,6 +91,7 @@ def write_partitioned(
         .partitionBy(*folders)
         .text(root)
     )
+    mark_escaped(rows.sparkSession, root)
 
 
 def day_folder(root: str, day: str) -> str:
@@ -81,7 +107,7 @@ def read_day(
     """Read one day, with its ``dt``, without listing the others. A missing day has no rows."""
     folder = day_folder(root, day)
     if files.exists(spark, folder):
-        rows = read_delimited(spark, folder, schema, separator)
+        rows = read_delimited(spark, folder, schema, separator, escaped=_is_marked(spark, root))
     elif files.exists(spark, root):
         rows = from_rows(spark, [], schema)
     else:
@@ -89,17 +115,26 @@ def read_day(
     return rows.withColumn("dt", F.lit(day))
 
 
-def _line(fields: Sequence[StructField], separator: str) -> Column:
+def _is_marked(spark: SparkSession, path: str) -> bool:
+    if files.exists(spark, path) and not files.is_folder(spark, path):
+        path = files.qualified(spark, path).rpartition("/")[0]
+    return files.exists(spark, f"{path}/{ESCAPE_MARKER}")
+
+
+def _line(fields: Sequence[StructField], separator: str, escaped: bool) -> Column:
+    def text_cell(text: Column) -> Column:
+        return escape_cell(text) if escaped else escape_characters(text, f"\n\r{separator}")
+
     cells = [
-        escape_cell(F.col(field.name)) if field.dataType == StringType() else F.col(field.name)
+        text_cell(F.col(field.name)) if field.dataType == StringType() else F.col(field.name)
         for field in fields
     ]
     return join_cells(cells, separator).alias("line")
 
 
-def _typed(cell: Column, field: StructField) -> Column:
+def _typed(cell: Column, field: StructField, escaped: bool) -> Column:
     if field.dataType == StringType():
-        value = unescape_cell(cell)
+        value = unescape_cell(cell) if escaped else cell
     else:
         value = cast_or_fail(cell, field.dataType.simpleString(), field.name)
     return F.when(cell != NULL_CELL, value).alias(field.name)

@@ -1,5 +1,8 @@
 """Listing folders and keeping small marker files, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +35,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def file_heads(spark: SparkSession, path: str, length: int) -> Iterator[tuple[str, bytes]]:
+    """The name and first bytes of each file below ``path`` that is neither empty nor hidden."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        entry = status.getPath()
+        if entry.getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from file_heads(spark, entry.toString(), length)
+        elif status.getLen():
+            with closing(file_system.open(entry)) as stream:
+                yield entry.toString(), bytes(stream.readNBytes(length))
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace one UTF-8 file without starting a Spark job."""
     file_system, location = _locate(spark, path)

@@ -5,14 +5,17 @@ private in-memory catalog beside the caller's session, so that session needs no
 server is involved and the warehouse's own metastore stays untouched.
 """
 
+import re
 import uuid
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.frames import from_rows
+from tillsight.functions.formatting import NULL_CELL
 from tillsight.plans.lineage import scratch_folder
 from tillsight.sources import files
 from tillsight.sources.delimited import day_folder
@@ -21,6 +24,10 @@ from tillsight.sources.jdbc import embedded_url
 # Plain STORED AS RCFILE would choose binary cells.
 _TEXT_CELLS = "org.apache.hadoop.hive.serde2.columnar.ColumnarSerDe"
 
+# The header entry that states a file's width: its key, the number of digits, and the digits.
+_WIDTH_ENTRY = re.compile(rb"hive\.io\.rcfile\.column\.number([\x01-\x09])([0-9]+)")
+_HEADER_BYTES = 2**16
+
 
 def write_rcfile_days(rows: DataFrame, root: str) -> None:
     """Write one ``dt=YYYYMMDD`` folder per day, replacing only the days that ``rows`` has."""
@@ -40,6 +47,30 @@ def read_rcfile(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return _rebind(catalog.table(table), spark)
 
 
+def write_rcfile_cells(rows: DataFrame, path: str, width: int) -> None:
+    """Write the text arrays ``cells``, padded with empty ones. A row above ``width`` fails."""
+    catalog, schema = _catalog_session(rows.sparkSession.sparkContext), _text_schema(width)
+    too_wide = F.raise_error(F.lit(f"A row has more than {width} cells"))
+    checked = F.when(F.size("cells") > width, too_wide).otherwise(F.col("cells"))
+    padded = rows.select(checked.alias("cells")).selectExpr(
+        *(f"coalesce(get(cells, {place}), '') AS {name}" for place, name in enumerate(schema.names))
+    )
+    _rebind(padded, catalog).write.insertInto(_define_table(catalog, path, schema), overwrite=True)
+
+
+def read_rcfile_cells(spark: SparkSession, path: str, null_cell: str = NULL_CELL) -> DataFrame:
+    """Every row below ``path`` as the text array ``cells``, as wide as the widest file's header.
+
+    Cells that a row lacks, and those that spell ``null_cell``, are null.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    widths = (_width(*head) for head in files.file_heads(spark, path, _HEADER_BYTES))
+    catalog = _catalog_session(spark.sparkContext)
+    table = _define_table(catalog, path, _text_schema(max(widths, default=1)), null_cell=null_cell)
+    return _rebind(catalog.table(table).selectExpr("array(*) AS cells"), spark)
+
+
 def read_rcfile_day(spark: SparkSession, root: str, day: str, schema: str) -> DataFrame:
     """Read one day's folder and no other. A missing day has no rows."""
     folder = day_folder(root, day)
@@ -48,13 +79,31 @@ def read_rcfile_day(spark: SparkSession, root: str, day: str, schema: str) -> Da
     return read_rcfile(spark, folder, schema)
 
 
-def _define_table(catalog: SparkSession, path: str, cells: StructType, layout: str = "") -> str:
+def _width(name: str, header: bytes) -> int:
+    entry = _WIDTH_ENTRY.search(header)
+    if entry is None:
+        raise ValueError(f"{name} has no RCFile header")
+    return int(entry[2][: ord(entry[1])])
+
+
+def _text_schema(width: int) -> StructType:
+    return StructType([StructField(f"cell_{place}", StringType()) for place in range(width)])
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _define_table(
+    catalog: SparkSession, path: str, cells: StructType, layout: str = "", null_cell: str = NULL_CELL
+) -> str:
     table = f"rcfile_{uuid.uuid4().hex}"
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in cells)
-    location = files.qualified(catalog, path).replace("\\", "\\\\").replace("'", "\\'")
     catalog.sql(
         f"CREATE EXTERNAL TABLE {table} ({columns}) {layout} "
-        f"ROW FORMAT SERDE '{_TEXT_CELLS}' STORED AS RCFILE LOCATION '{location}'"
+        f"ROW FORMAT SERDE '{_TEXT_CELLS}' "
+        f"WITH SERDEPROPERTIES ('serialization.null.format' = {_quoted(null_cell)}) "
+        f"STORED AS RCFILE LOCATION {_quoted(files.qualified(catalog, path))}"
     )
     return table
 
