@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import batched
 from pathlib import Path
 from struct import pack
@@ -17,8 +18,8 @@ from tillsight.llm.hashing import places_in_runs, slices
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 2**23
-_CACHED_WORDS = 1_000_000
+_SLICE_BYTES = 2**21
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED_WORD = 40
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 spaced\r\nwords. "
 
@@ -47,18 +48,19 @@ def token_pieces(
     definition = Path(vocabulary).read_text(encoding="utf-8")
     if by_word and not _ignores_spacing(definition):
         raise ValueError(f"{vocabulary} encodes white space, so it cannot be applied word by word")
-    # A broadcast value lives as long as its worker, and so do the words that it remembers.
-    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = shared.value.encode_by_word if by_word else shared.value.encode_whole
+        encoder = _worker_encoder(shared.value)
+        encode = encoder.encode_by_word if by_word else encoder.encode_whole
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], _SLICE_BYTES):
                 encoded = [ids + pack("<I", end_id) for ids in encode(texts)]
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoded, capacity)
                 done += len(texts)
+            pa.default_memory_pool().release_unused()
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     id_type = docs.select("doc_id").dtypes[0][1]
@@ -122,3 +124,9 @@ class _Encoder:
             for some in batched(texts, at_once)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> _Encoder:
+    """One encoder per process, so that a worker's memory does not grow with each job."""
+    return _Encoder(definition)
