@@ -102,3 +102,9 @@ def test_job_matches_its_sql(spark, request, tables, job):
     result = job(spark, data_dir)
     assert_matches_sql(result, data_dir, SQL_OF_JOB[job])
     assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+
+
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+@pytest.mark.usefixtures("nothing_fits_broadcast")
+def test_job_matches_its_sql_without_broadcasts(spark, odd_dir, job):
+    assert_matches_sql(job(spark, odd_dir), odd_dir, SQL_OF_JOB[job])
