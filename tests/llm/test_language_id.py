@@ -1,3 +1,4 @@
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -52,6 +53,19 @@ def test_odd_rows_and_a_rare_language_in_a_small_sample(spark):
     assert_keeps_other_columns(result, "score")
 
 
+def test_the_memory_of_the_calling_process_does_not_follow_the_sample(spark):
+    def peak_bytes(count):
+        rows = [(n, prose(n, 600, ALPHABETS["aa"]), "aa") for n in range(count)]
+        docs = documents(spark, rows)
+        tracemalloc.start()
+        fit_language_identifier(docs)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert 1.2 * peak_bytes(10) > peak_bytes(1500)
+
+
 def test_empty_tables(spark):
     model = fit_language_identifier(documents(spark, []))
     assert identify_languages(documents(spark, []), model).count() == 0

@@ -2,7 +2,8 @@
 
 Document frequencies are counted over all labelled documents. The classifier is fitted on a bounded
 sample of them that favours rare languages, and a held-back part of that sample sets the temperature
-that turns its margins into probabilities (Guo et al., 2017). Prediction needs no shuffle.
+that turns its margins into probabilities (Guo et al., 2017). The sample stays on the executors, and
+only the weights are collected. Prediction needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -62,17 +63,8 @@ def fit_language_identifier(
     idf = (np.log((1 + documents) / (1 + _document_frequencies(usable))) + 1).astype(np.float32)
 
     sample = _sample(usable, {language: texts for language, _, texts in found}, sample_size)
-    fitting, calibrating, seen = [], [], [0] * len(languages)
-    for language, buckets, counts in zip(*sample.columns, strict=True):
-        label, buckets = languages.index(language.as_py()), buckets.values.to_numpy()
-        values = _tf_idf(buckets, counts.values.to_numpy(), idf)
-        seen[label] += 1
-        part = fitting if seen[label] % _CALIBRATE_EVERY else calibrating
-        part.append((buckets, values / np.linalg.norm(values), label))
-
-    weights = fit_ftrl(fitting, _BUCKETS, len(languages), l1=l1, l2=l2)
+    weights, temperature = _fit_classifier(sample, languages, idf, l1, l2)
     used = np.flatnonzero(weights.any(axis=1))
-    temperature = fit_temperature(weights, calibrating)
     return LanguageIdentifier(languages, idf, used, weights[used], temperature)
 
 
@@ -152,22 +144,51 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
     return np.bincount(buckets.to_numpy(), counts.to_numpy(), _BUCKETS)
 
 
-def _sample(docs: DataFrame, distinct_texts: dict[str, int], size: int) -> pa.Table:
-    """``lang``, ``buckets`` and ``counts`` of at most ``size`` texts, in a repeatable random order.
+def _sample(docs: DataFrame, distinct_texts: dict[str, int], size: int) -> DataFrame:
+    """At most ``size`` distinct rows, in one partition and in a repeatable random order.
 
     Every language has the same quota, and all its texts are taken if it has fewer.
     """
-
-    @F.arrow_udf("buckets array<int>, counts array<int>")
-    def vectors(texts: pa.Array) -> pa.Array:
-        buckets, counts = [], []
-        for starts, *columns in _ngram_counts(texts):
-            for rows, column in zip((buckets, counts), columns, strict=True):
-                rows.extend(np.split(column.astype(np.int32), starts[1:]))
-        return pa.StructArray.from_arrays([buckets, counts], ["buckets", "counts"])
-
     text_counts = F.create_map(*(F.lit(part) for entry in distinct_texts.items() for part in entry))
     place = uniform("text") * text_counts[F.col("lang")]
     chosen = docs.where(place <= size / len(distinct_texts)).distinct()
-    drawn = chosen.orderBy(F.xxhash64("lang", "text")).limit(size)
-    return with_fields(drawn, vectors(utf8("text"))).drop("text").toArrow()
+    return chosen.orderBy(F.xxhash64("lang", "text")).limit(size).coalesce(1)
+
+
+def _fit_classifier(
+    sample: DataFrame, languages: list[str], idf: np.ndarray, l1: float, l2: float
+) -> tuple[np.ndarray, float]:
+    """Weights by bucket and language, and the temperature, fitted where the sample lies.
+
+    The n-grams of a sample take many times the memory of its texts.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitting, calibrating, seen = [], [], [0] * len(languages)
+        for batch in batches:
+            labels = map(languages.index, batch[0].to_pylist())
+            for label, vector in zip(labels, _unit_vectors(batch[1], idf), strict=True):
+                seen[label] += 1
+                part = fitting if seen[label] % _CALIBRATE_EVERY else calibrating
+                part.append((*vector, label))
+        weights = fit_ftrl(fitting, _BUCKETS, len(languages), l1=l1, l2=l2)
+        temperature = fit_temperature(weights, calibrating)
+        for label, column in enumerate(weights.T):
+            yield pa.record_batch(
+                {"label": [label], "weights": [column.tobytes()], "temperature": [temperature]}
+            )
+
+    schema = "label long, weights binary, temperature double"
+    weights, temperature = np.zeros((_BUCKETS, len(languages)), np.float32), 1.0
+    for row in sample.select("lang", utf8("text")).mapInArrow(fit, schema).collect():
+        weights[:, row.label], temperature = np.frombuffer(row.weights, np.float32), row.temperature
+    return weights, temperature
+
+
+def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each text's buckets, and their TF-IDF scaled to a length of 1."""
+    for starts, *columns in _ngram_counts(texts):
+        rows = (np.split(column, starts[1:]) for column in columns)
+        for buckets, counts in zip(*rows, strict=True):
+            values = _tf_idf(buckets, counts, idf)
+            yield buckets.astype(np.int32), values / np.linalg.norm(values)
