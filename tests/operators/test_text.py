@@ -48,6 +48,32 @@ def test_pattern_and_join_both_equal_brute_force(spark, max_pattern_characters):
     assert_rows(tokenized, [(n, cut_by_hand(text or "", terms)) for n, text in enumerate(texts)])
 
 
+def test_a_large_lexicon_is_searched_in_few_steps(spark):
+    # Made-up terms and text: every other ideograph starts a term, so the rest fall between them.
+    ideographs = [chr(start + n) for start in (0x4E00, 0x20000) for n in range(4096)]
+    choose = random.Random(5).choices
+    terms = {first + "茶叶"[: n % 3] for n, first in enumerate(ideographs[::2])}
+    terms |= {ideographs[0] + second for second in ideographs[:60:3]}
+    parts = [*ideographs, *sorted(terms), *"a1， 茶" * 500]
+    texts = ["".join(choose(parts, k=40)) for _ in range(20)]
+    texts.append(ideographs[0].join(ideographs[:70]))
+
+    segmenter = segmenter_of(spark, terms)
+    rows = from_rows(spark, enumerate(texts), "doc_id int, body string")
+    expected = [(n, cut_by_hand(text, terms)) for n, text in enumerate(texts)]
+    assert_rows(segmenter.with_tokens(rows, "body"), expected)
+
+    passed_over = [0]
+    for sign in re.findall("[(|)]", segmenter._pattern):
+        if sign == "(":
+            passed_over.append(passed_over[-1])
+        elif sign == ")":
+            passed_over.pop()
+        else:
+            passed_over[-1] += 1
+        assert passed_over[-1] < 20
+
+
 def test_a_very_long_text_is_cut_to_its_end(spark):
     rows = spark.range(1).select(
         F.concat(F.repeat(F.lit("绿茶a1，"), 300_000), F.lit("终")).alias("body")
